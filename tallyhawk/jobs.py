@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
-from tallyhawk.plans import metrics, watch
-from tallyhawk.session import run_folder
+from tallyhawk.plans import metrics, report, watch
+from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.tables import Tables
 from tallyhawk.sources.watchlist import parse_watchlist
@@ -23,6 +23,17 @@ def _setup(spark: SparkSession, base_dir: str, as_of: int | None) -> tuple[Table
     return Tables(spark, base_dir), Period(resolve_as_of(spark, as_of))
 
 
+def _watchlist(spark: SparkSession, t: Tables) -> DataFrame:
+    """The parsed watch list, materialised once in the shared checkpoint folder.
+
+    It feeds several semi-joins and a join; checkpointing cuts its lineage so
+    it is parsed once, and gives the planner its real size for choosing a
+    broadcast.
+    """
+    checkpoint_root(spark)
+    return parse_watchlist(t.watch_lines).checkpoint(eager=True)
+
+
 # --- windowed metrics -------------------------------------------------------
 
 def order_metrics(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
@@ -81,7 +92,7 @@ def watched_merchant_metrics(spark: SparkSession, base_dir: str, merchant_id: in
     """The 41-column metrics row of one merchant (default: first watched id)."""
     t, p = _setup(spark, base_dir, as_of)
     if merchant_id is None:
-        first = parse_watchlist(t.watch_lines).where("position = 1").select("merchant_id").first()
+        first = _watchlist(spark, t).where("position = 1").select("merchant_id").first()
         if first is None:
             raise ValueError("the watch list names no merchant")
         merchant_id = first[0]
@@ -97,20 +108,20 @@ def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
 def merchant_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display names of the watched merchants."""
     t = Tables(spark, base_dir)
-    return watch.merchant_names(parse_watchlist(t.watch_lines), t.merchant)
+    return watch.merchant_names(_watchlist(spark, t), t.merchant)
 
 
 def merchant_snapshot(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """The watch-list snapshot, in watch-list order."""
     t, p = _setup(spark, base_dir, as_of)
-    return watch.merchant_snapshot(parse_watchlist(t.watch_lines), t.purchase, t.cart_item,
+    return watch.merchant_snapshot(_watchlist(spark, t), t.purchase, t.cart_item,
                                    t.return_request, t.return_details, t.merchant, p)
 
 
 def missing_merchants(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """Watch-list positions that got no snapshot row."""
     t, p = _setup(spark, base_dir, as_of)
-    wl = parse_watchlist(t.watch_lines)
+    wl = _watchlist(spark, t)
     snap = watch.merchant_snapshot(wl, t.purchase, t.cart_item, t.return_request,
                                    t.return_details, t.merchant, p)
     return watch.missing_merchants(wl, snap)
@@ -128,3 +139,25 @@ def merchant_directory(spark: SparkSession, base_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "merchant_directory")
     metrics.merchant_directory(t.merchant).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# --- report -----------------------------------------------------------------
+
+def metrics_long(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The fleet snapshot as one row per merchant and metric."""
+    return report.metrics_long(fleet_snapshot(spark, base_dir, as_of))
+
+
+def wow_deltas(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Week-over-week change per merchant and metric."""
+    return report.wow_deltas(metrics_long(spark, base_dir, as_of))
+
+
+def merchant_report(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The formatted watch-list report, ten rows per snapshot row."""
+    return report.merchant_report(merchant_snapshot(spark, base_dir, as_of))
+
+
+def fleet_report(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The formatted report for every merchant of the fleet snapshot."""
+    return report.fleet_report(fleet_snapshot(spark, base_dir, as_of))

@@ -56,14 +56,14 @@ def restrict(df: DataFrame, merchants: Merchants, column: str = "merchant_id") -
     """Keep rows of ``df`` whose ``column`` is one of ``merchants``.
 
     A Python list becomes an ``isin`` filter (pushed into the scan).  A
-    DataFrame becomes a left-semi join on its distinct ids; the planner
-    broadcasts that side only when its measured size is under the broadcast
-    threshold and otherwise shuffles both sides.
+    DataFrame becomes a left-semi join on its ids (repeated ids are harmless
+    in a semi-join); the planner broadcasts that side only when its measured
+    size is under the broadcast threshold and otherwise shuffles both sides.
     """
     if merchants is None:
         return df
     if isinstance(merchants, DataFrame):
-        ids = merchants.select(F.col("merchant_id").alias("__mid")).distinct()
+        ids = merchants.select(F.col("merchant_id").alias("__mid"))
         return df.join(ids, F.col(column) == F.col("__mid"), "left_semi")
     return df.where(F.col(column).isin([int(m) for m in merchants]))
 

@@ -25,6 +25,10 @@ CASES = [
     ("missing_merchants", jobs.missing_merchants),
     ("fleet_missing_merchants", jobs.fleet_missing_merchants),
     ("merchant_directory", jobs.merchant_directory),
+    ("metrics_long", jobs.metrics_long),
+    ("wow_deltas", jobs.wow_deltas),
+    ("fleet_report", jobs.fleet_report),
+    ("merchant_report", jobs.merchant_report),
 ]
 
 

@@ -8,11 +8,13 @@ checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
-from tallyhawk.plans import metrics, report, watch
+from tallyhawk.plans import approximate, metrics, quality, rankings, report, returns, series, watch
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.tables import Tables
@@ -161,3 +163,192 @@ def merchant_report(spark: SparkSession, base_dir: str, as_of: int | None = None
 def fleet_report(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """The formatted report for every merchant of the fleet snapshot."""
     return report.fleet_report(fleet_snapshot(spark, base_dir, as_of))
+
+
+# --- data quality and de-duplication -------------------------------------
+
+def _write_read(spark: SparkSession, df: DataFrame, path: str, **partition) -> DataFrame:
+    writer = df.write.mode("overwrite")
+    if partition.get("by"):
+        writer = writer.partitionBy(partition["by"])
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def purchase_validation(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Check purchases; write clean rows and the quarantine; return the quarantine."""
+    t, p = _setup(spark, base_dir, as_of)
+    out = out_dir or run_folder(spark, "purchase_validation")
+    clean, quarantine = quality.purchase_validation(t.purchase, p.as_of)
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    return _write_read(spark, quarantine, f"{out}/quarantine")
+
+
+def return_request_validation(spark: SparkSession, base_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Check return requests; write clean rows and the quarantine."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "return_request_validation")
+    clean, quarantine = quality.return_request_validation(t.return_request)
+    clean.write.mode("overwrite").parquet(f"{out}/clean")
+    return _write_read(spark, quarantine, f"{out}/quarantine")
+
+
+def cross_merchant_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart items carrying another merchant than their order."""
+    t = Tables(spark, base_dir)
+    return quality.cross_merchant_cart_items(t.purchase, t.cart_item)
+
+
+def orphan_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart items whose order is missing."""
+    t = Tables(spark, base_dir)
+    return quality.orphan_cart_items(t.purchase, t.cart_item)
+
+
+def orphan_return_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return detail lines whose request is unknown."""
+    t = Tables(spark, base_dir)
+    return quality.orphan_return_details(t.return_details, t.return_request, t.return_updates)
+
+
+def returns_without_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return requests without detail lines."""
+    t = Tables(spark, base_dir)
+    return quality.returns_without_details(t.return_request, t.return_details)
+
+
+def merchant_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant ids listed more than once."""
+    return quality.merchant_name_conflicts(Tables(spark, base_dir).merchant)
+
+
+def decision_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inventory of stored risk-decision spellings."""
+    return quality.decision_values(Tables(spark, base_dir).purchase)
+
+
+def future_dated_orders(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Orders dated after the evaluation time, per merchant."""
+    t, p = _setup(spark, base_dir, as_of)
+    return quality.future_dated_orders(t.purchase, p.as_of)
+
+
+def purchase_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return purchases with one row per order."""
+    out = out_dir or run_folder(spark, "purchase_dedup")
+    return _write_read(spark, quality.dedup_by_key(Tables(spark, base_dir).purchase, "order_id"), out)
+
+
+def cart_item_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return cart items with one row per order-line id."""
+    out = out_dir or run_folder(spark, "cart_item_dedup")
+    return _write_read(spark, quality.dedup_by_key(Tables(spark, base_dir).cart_item, "id"), out)
+
+
+# --- return state and return analytics ------------------------------------
+
+def return_request_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every return request."""
+    t = Tables(spark, base_dir)
+    return returns.return_request_latest(t.return_request, t.return_updates)
+
+
+def pending_return_backlog(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Pending return requests per merchant in the current state."""
+    t, p = _setup(spark, base_dir, as_of)
+    return returns.pending_return_backlog(
+        returns.return_request_latest(t.return_request, t.return_updates), p)
+
+
+def extract_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, new requests and staleness of each status extract."""
+    t = Tables(spark, base_dir)
+    return returns.extract_freshness(t.return_request, t.return_updates)
+
+
+def return_status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return requests per merchant and status."""
+    return returns.return_status_breakdown(Tables(spark, base_dir).return_request)
+
+
+def return_decision_latency(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Opening-to-decision hours of recently decided returns."""
+    t, p = _setup(spark, base_dir, as_of)
+    return returns.return_decision_latency(t.return_request, p)
+
+
+def daily_return_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return requests per merchant and opening day, by status."""
+    return returns.daily_return_series(Tables(spark, base_dir).return_request)
+
+
+# --- time series -----------------------------------------------------------
+
+def daily_merchant_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, value, reviews and customers per merchant and UTC day."""
+    return series.daily_merchant_series(Tables(spark, base_dir).purchase)
+
+
+def lifetime_metrics_incremental(spark: SparkSession, base_dir: str, first_day: str = "2025-09-01",
+                                 last_day: str = "2025-11-30", out_dir: str | None = None) -> DataFrame:
+    """Running lifetime order totals after each day; one partition per day."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "lifetime_metrics")
+    states = series.lifetime_states(t.purchase, _date(first_day), _date(last_day))
+    return _write_read(spark, states, out, by="as_of_date").select(
+        "as_of_date", "merchant_id", "order_count", "order_value", "review_count")
+
+
+def _date(text: str) -> dt.date:
+    return dt.date.fromisoformat(text)
+
+
+# --- rankings ----------------------------------------------------------------
+
+def top_merchants_by_order_value(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The 100 merchants with the highest seven-day order value."""
+    return rankings.top_merchants_by_order_value(order_metrics(spark, base_dir, as_of))
+
+
+def top_wow_movers(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The 50 largest week-over-week moves in last-24-hour order value."""
+    return rankings.top_wow_movers(order_metrics(spark, base_dir, as_of))
+
+
+def highest_return_rates(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The 50 highest seven-day return rates."""
+    return rankings.highest_return_rates(fleet_snapshot(spark, base_dir, as_of))
+
+
+def review_rate_ranking(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Every merchant ranked by its seven-day review rate."""
+    return rankings.review_rate_ranking(order_metrics(spark, base_dir, as_of))
+
+
+# --- approximate -------------------------------------------------------------
+
+def approx_unique_customers(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Sketch-based distinct customers per merchant and window."""
+    t, p = _setup(spark, base_dir, as_of)
+    return approximate.approx_unique_customers(t.purchase, p)
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Sketch-based distinct order lines and return requests per merchant."""
+    t, p = _setup(spark, base_dir, as_of)
+    return approximate.approx_distinct_counts(t.purchase, t.cart_item, t.return_request,
+                                              t.return_details, p)
+
+
+def approx_order_amount_quantiles(spark: SparkSession, base_dir: str,
+                                  as_of: int | None = None) -> DataFrame:
+    """Approximate order-amount percentiles per merchant over seven days."""
+    t, p = _setup(spark, base_dir, as_of)
+    return approximate.approx_order_amount_quantiles(t.purchase, p)
+
+
+def heavy_hitter_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants taking at least one percent of all orders."""
+    return approximate.heavy_hitter_merchants(Tables(spark, base_dir).purchase)

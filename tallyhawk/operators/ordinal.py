@@ -38,3 +38,28 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str = "
     return tagged.join(F.broadcast(offsets), "__part").withColumn(
         name, (F.col("__offset") + local + F.lit(1)).cast("int")
     ).drop("__part", "__row", "__offset")
+
+
+def with_running_total(df: DataFrame, order_by: Sequence[Column | str], weight: str,
+                       name: str, inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the running sum of ``weight`` in ``order_by`` order.
+
+    With ``inclusive=False`` the row's own weight is left out.  Like
+    :func:`with_position` this works per range partition and adds each
+    partition's offset from a table with one row per partition.  Rows with
+    equal sort keys always fall in the same range partition but their
+    relative order is arbitrary, so sort on unique keys for exact results.
+    """
+    tagged = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
+    upto = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("__local", F.sum(weight).over(upto))
+    totals = tagged.groupBy("__part").agg(F.sum(weight).alias("__total"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__part", F.coalesce(F.sum("__total").over(before), F.lit(0))
+                            .alias("__offset"))
+    running = F.col("__offset") + F.col("__local")
+    if not inclusive:
+        running = running - F.col(weight)
+    return local.join(F.broadcast(offsets), "__part").withColumn(name, running) \
+        .drop("__part", "__local", "__offset")

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
-from tallyhawk.plans import approximate, metrics, quality, rankings, report, returns, series, watch
+from tallyhawk.plans import (
+    approximate, metrics, quality, rankings, report, returns, runs, series, watch,
+)
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.settings import resolve_as_of
+from tallyhawk.sources.extract import land_tables
+from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from tallyhawk.sources.tables import Tables
 from tallyhawk.sources.watchlist import parse_watchlist
 
@@ -352,3 +356,37 @@ def approx_order_amount_quantiles(spark: SparkSession, base_dir: str,
 def heavy_hitter_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchants taking at least one percent of all orders."""
     return approximate.heavy_hitter_merchants(Tables(spark, base_dir).purchase)
+
+
+# --- sinks and the scheduled run --------------------------------------------
+
+def snapshot_csv_export(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the watch-list snapshot as a dated CSV folder; return the file read back."""
+    t, p = _setup(spark, base_dir, as_of)
+    snap = watch.merchant_snapshot(_watchlist(spark, t), t.purchase, t.cart_item,
+                                   t.return_request, t.return_details, t.merchant, p)
+    snap = snap.checkpoint(eager=True)
+    schema = snap.drop("position").schema
+    path = write_snapshot_csv(snap, out_dir or run_folder(spark, "snapshot_csv"), p.as_of)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return read_snapshot_csv(spark, path, schema)
+
+
+def source_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the five source tables as Parquet folders; return their row counts."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "source_extract")
+    return land_tables(spark, lambda name: getattr(t, name), out)
+
+
+def daily_monitoring_run(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The scheduled run: snapshot, dated CSV, report and missing list; returns the snapshot."""
+    t, p = _setup(spark, base_dir, as_of)
+    checkpoint_root(spark)
+    outputs = runs.daily_monitoring_run(
+        t.watch_lines, t.purchase, t.cart_item, t.return_request, t.return_details, t.merchant,
+        p.as_of, out_dir or run_folder(spark, "daily_monitoring_run"))
+    return outputs.snapshot

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, metrics, quality, rankings, report, returns, runs, series, watch,
+    approximate, backfill, metrics, quality, rankings, report, returns, runs, series, watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.settings import resolve_as_of
@@ -390,3 +390,20 @@ def daily_monitoring_run(spark: SparkSession, base_dir: str, as_of: int | None =
         t.watch_lines, t.purchase, t.cart_item, t.return_request, t.return_details, t.merchant,
         p.as_of, out_dir or run_folder(spark, "daily_monitoring_run"))
     return outputs.snapshot
+
+
+def snapshot_backfill(spark: SparkSession, base_dir: str, first_date: str = "2025-09-02",
+                      last_date: str = "2025-12-01", out_dir: str | None = None) -> DataFrame:
+    """The fleet snapshot at every midnight ``first_date..last_date``.
+
+    Written partitioned by ``as_of_date``; rerunning a date range replaces
+    only those dates' partitions.
+    """
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "snapshot_backfill")
+    slices = backfill.snapshot_backfill(t.purchase, t.cart_item, t.return_request,
+                                        t.return_details, t.merchant, _date(first_date),
+                                        _date(last_date))
+    slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("as_of_date").parquet(out)
+    return spark.read.parquet(out).select(*slices.columns)

@@ -12,16 +12,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhawk import schemas
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, backfill, metrics, quality, rankings, report, returns, runs, series, watch,
+    approximate, backfill, incremental, metrics, quality, rankings, report, returns, runs, series,
+    watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.extract import land_tables
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
-from tallyhawk.sources.tables import Tables
+from tallyhawk.sources.state_store import AppendOnlyTable, VersionedTable
+from tallyhawk.sources.tables import Tables, conform, table_path
 from tallyhawk.sources.watchlist import parse_watchlist
 
 
@@ -407,3 +410,23 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, first_date: str = "202
     slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("as_of_date").parquet(out)
     return spark.read.parquet(out).select(*slices.columns)
+
+
+# --- incremental state -----------------------------------------------------
+
+def return_request_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge every status extract, in order, into the stored return-request state."""
+    t = Tables(spark, base_dir)
+    store = VersionedTable(spark, out_dir or run_folder(spark, "return_state"))
+    return incremental.upsert_return_state(store, t.return_request, t.return_updates)
+
+
+def purchase_incremental_load(spark: SparkSession, base_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Insert each landed purchase file, as one batch, into the de-duplicated order table."""
+    store = AppendOnlyTable(spark, out_dir or run_folder(spark, "orders"), schemas.PURCHASE)
+    path = table_path(base_dir, "purchase")
+    for batch_file in sorted(spark.read.parquet(path).inputFiles()):
+        incremental.insert_new_orders(store, conform(spark.read.parquet(batch_file), schemas.PURCHASE),
+                                      batch_file)
+    return store.read()

@@ -24,22 +24,33 @@ _PRECEDENCE = ["updated_at", "__from_extract", "extracted_at", "review_status",
                "merchant_id", "initiated_at"]
 
 
+def base_versions(return_request: DataFrame) -> DataFrame:
+    """Base-table rows as versions (no extract time, lowest source precedence)."""
+    return return_request.select(*STATE_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"),
+                                 F.lit(False).alias("__from_extract"))
+
+
+def extract_versions(return_updates: DataFrame) -> DataFrame:
+    """Extract rows as versions."""
+    return return_updates.select(*STATE_COLUMNS, "extracted_at", F.lit(True).alias("__from_extract"))
+
+
 def versions(return_request: DataFrame, return_updates: DataFrame | None = None) -> DataFrame:
     """All delivered versions with their source: base rows, then extract rows."""
-    base = return_request.select(*STATE_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at"),
-                                 F.lit(False).alias("__from_extract"))
-    if return_updates is None:
-        return base
-    ext = return_updates.select(*STATE_COLUMNS, "extracted_at", F.lit(True).alias("__from_extract"))
-    return base.unionByName(ext)
+    base = base_versions(return_request)
+    return base if return_updates is None else base.unionByName(extract_versions(return_updates))
 
 
-def latest_versions(all_versions: DataFrame) -> DataFrame:
-    """The winning version per ``return_id`` (state columns only)."""
+def winning_versions(all_versions: DataFrame) -> DataFrame:
+    """The winning version per ``return_id``, with its precedence columns."""
     best = F.max(F.struct(*[F.col(c) for c in _PRECEDENCE])).alias("__best")
     return all_versions.groupBy("return_id").agg(best).select(
-        "return_id", "__best.merchant_id", "__best.initiated_at", "__best.updated_at",
-        "__best.review_status")
+        "return_id", *[F.col(f"__best.{c}").alias(c) for c in _PRECEDENCE])
+
+
+def latest_versions(all_versions: DataFrame) -> DataFrame:
+    """The winning version per ``return_id`` (state columns only)."""
+    return winning_versions(all_versions).select(*STATE_COLUMNS)
 
 
 def return_request_latest(return_request: DataFrame, return_updates: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tallyhawk.plans import (
     watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
+from tallyhawk.streaming import live
 from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.extract import land_tables
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
@@ -430,3 +431,52 @@ def purchase_incremental_load(spark: SparkSession, base_dir: str,
         incremental.insert_new_orders(store, conform(spark.read.parquet(batch_file), schemas.PURCHASE),
                                       batch_file)
     return store.read()
+
+
+# --- streaming ---------------------------------------------------------------
+
+def streaming_order_metrics(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Per-merchant order metrics maintained from the purchase stream."""
+    _, p = _setup(spark, base_dir, as_of)
+    return live.order_metrics(spark, base_dir, p, out_dir or run_folder(spark, "stream_orders"))
+
+
+def streaming_return_metrics(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Per-merchant return metrics maintained from the request and detail streams."""
+    _, p = _setup(spark, base_dir, as_of)
+    return live.return_metrics(spark, base_dir, p, out_dir or run_folder(spark, "stream_returns"))
+
+
+def streaming_snapshot(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The fleet snapshot maintained from the four fact streams."""
+    t, p = _setup(spark, base_dir, as_of)
+    return live.fleet_snapshot(spark, base_dir, t.merchant, p,
+                               out_dir or run_folder(spark, "stream_snapshot"))
+
+
+def streaming_hourly_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly order counts and value per merchant from the purchase stream."""
+    return live.hourly_orders(spark, base_dir, out_dir or run_folder(spark, "stream_hourly"))
+
+
+def streaming_cart_item_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cart-item stream with every order-line id passed on once."""
+    return live.cart_item_dedup(spark, base_dir, out_dir or run_folder(spark, "stream_cart_dedup"))
+
+
+def streaming_return_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current return-request state maintained from the extract stream."""
+    t = Tables(spark, base_dir)
+    return live.return_state(spark, base_dir, t.return_request,
+                             out_dir or run_folder(spark, "stream_return_state"))
+
+
+def streaming_purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int | None = None,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Validate the purchase stream; return the quarantine."""
+    _, p = _setup(spark, base_dir, as_of)
+    return live.purchase_quarantine(spark, base_dir, p.as_of,
+                                    out_dir or run_folder(spark, "stream_quarantine"))

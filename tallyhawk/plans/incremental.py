@@ -39,15 +39,22 @@ def upsert_return_state(store: VersionedTable, return_request: DataFrame,
         if key in applied:
             continue
         batch = extract_versions(return_updates.where(F.col("extracted_at") == F.lit(extracted_at)))
-        state = store.read()
-        ids = batch.select("return_id").distinct()
-        untouched = state.join(ids, "return_id", "left_anti")
-        touched = state.join(ids, "return_id", "left_semi").unionByName(
-            batch.select(*state.columns))
-        store.commit(untouched.unionByName(winning_versions(touched).select(*state.columns)), key)
+        store.commit(merge_versions(store.read(), batch), key)
     return store.read().select(*STATE_COLUMNS)
 
 
+def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge new versions into a state of winning versions, by ``return_id``.
+
+    Requests absent from the batch are carried over unchanged; only the
+    batch's requests are re-decided, among their stored and new versions.
+    """
+    ids = batch.select("return_id").distinct()
+    untouched = state.join(ids, "return_id", "left_anti")
+    touched = state.join(ids, "return_id", "left_semi").unionByName(batch.select(*state.columns))
+    return untouched.unionByName(winning_versions(touched).select(*state.columns))
+
+
 def insert_new_orders(store: AppendOnlyTable, batch: DataFrame, key: str) -> None:
     """Insert the batch's orders whose ``order_id`` is not stored yet."""
     if key in store.applied():

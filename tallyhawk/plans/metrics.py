@@ -185,6 +185,16 @@ def _rates(df: DataFrame) -> list[Column]:
     return cols
 
 
+def combine_rollups(orders: DataFrame, lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """The 41 metric columns from the three per-merchant rollups.
+
+    A merchant needs a row in ``orders`` and in ``lines``; its return columns
+    are NULL without a row in ``returns``.  Rates are derived last.
+    """
+    joined = orders.join(lines, "merchant_id", "inner").join(returns, "merchant_id", "left")
+    return joined.select("*", *_rates(joined)).select("merchant_id", *METRIC_COLUMNS)
+
+
 def metric_rows(purchase: DataFrame, cart_item: DataFrame, return_request: DataFrame,
                 return_details: DataFrame, period: Period, merchants: Merchants = None) -> DataFrame:
     """The 41 metric columns per merchant (``merchant_id`` first), no name.
@@ -192,11 +202,9 @@ def metric_rows(purchase: DataFrame, cart_item: DataFrame, return_request: DataF
     A merchant gets a row when it has orders and at least one order line of
     its own; its return columns are all NULL without return lines.
     """
-    om = order_metrics(purchase, period, merchants)
-    olc = order_line_counts(purchase, cart_item, period, merchants)
-    rm = return_metrics(return_request, return_details, period, merchants)
-    joined = om.join(olc, "merchant_id", "inner").join(rm, "merchant_id", "left")
-    return joined.select("*", *_rates(joined)).select("merchant_id", *METRIC_COLUMNS)
+    return combine_rollups(order_metrics(purchase, period, merchants),
+                           order_line_counts(purchase, cart_item, period, merchants),
+                           return_metrics(return_request, return_details, period, merchants))
 
 
 def fleet_snapshot(purchase: DataFrame, cart_item: DataFrame, return_request: DataFrame,

@@ -16,8 +16,8 @@ from tallyhawk import schemas
 from tallyhawk.functions.windows import Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, backfill, incremental, metrics, quality, rankings, report, returns, runs, series,
-    watch,
+    approximate, backfill, incremental, metrics, model, quality, rankings, report, returns, runs,
+    series, watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.streaming import live
@@ -480,3 +480,11 @@ def streaming_purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int
     _, p = _setup(spark, base_dir, as_of)
     return live.purchase_quarantine(spark, base_dir, p.as_of,
                                     out_dir or run_folder(spark, "stream_quarantine"))
+
+
+# --- model -------------------------------------------------------------------
+
+def review_decision_model(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Scores of the last seven days' orders for being sent to manual review."""
+    t, p = _setup(spark, base_dir, as_of)
+    return model.review_scores(t.purchase, p)

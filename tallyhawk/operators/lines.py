@@ -32,6 +32,32 @@ def order_lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
         "id", "purchase_order", "merchant_id", "timestamp")
 
 
+def order_times(purchase: DataFrame) -> DataFrame:
+    """One row per order and non-null merchant with the order's time.
+
+    Replayed purchase rows are exact copies, so they collapse to one row; the
+    hash aggregation does this map-side, so even a copy group holding a large
+    share of all rows never reaches a join.  The result is hash-partitioned on
+    ``(purchase_order, merchant_id)``, the order-line join key, so the join
+    reuses it instead of shuffling again.
+    """
+    return purchase.where(F.col("merchant_id").isNotNull()).groupBy(
+        F.col("order_id").alias("purchase_order"), "merchant_id"
+    ).agg(F.min("timestamp").alias("timestamp"))
+
+
+def distinct_order_lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
+    """Order lines with replayed orders collapsed: ``id, purchase_order, merchant_id, timestamp``.
+
+    The same lines as :func:`order_lines` but each purchase copy group counts
+    once, which is all a distinct count over lines needs.
+    """
+    c = cart_item.select("id", "purchase_order", "merchant_id").where(
+        F.col("merchant_id").isNotNull())
+    return c.join(order_times(purchase), ["purchase_order", "merchant_id"], "inner").select(
+        "id", "purchase_order", "merchant_id", "timestamp")
+
+
 def return_lines(return_request: DataFrame, return_details: DataFrame) -> DataFrame:
     """Return requests expanded to their detail lines, with the line value.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import WINDOW_ORDER, Period
-from tallyhawk.operators.lines import order_lines
+from tallyhawk.operators.lines import distinct_order_lines
 from tallyhawk.schemas import MONEY
 
 # Relative standard deviation of the distinct-count sketches: about 1%.
@@ -44,7 +44,7 @@ def approx_distinct_counts(purchase: DataFrame, cart_item: DataFrame, return_req
     Rows are the merchants with own order lines; return counts are NULL for a
     merchant without return lines.
     """
-    lines = order_lines(purchase, cart_item).groupBy("merchant_id").agg(
+    lines = distinct_order_lines(purchase, cart_item).groupBy("merchant_id").agg(
         *_approx_windows(period, "order_line_count", "timestamp", "id"))
     requests = return_request.where(F.col("merchant_id").isNotNull()).select(
         "return_id", "merchant_id", "initiated_at")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.rates import return_rate, review_rate
 from tallyhawk.functions.windows import WINDOW_ORDER, Period
-from tallyhawk.operators.lines import order_lines, return_detail_totals
+from tallyhawk.operators.lines import distinct_order_lines, return_detail_totals
 from tallyhawk.operators.windowed import COUNT, DISTINCT, SUM, Measure, windowed_metrics
 from tallyhawk.schemas import MONEY_SUM
 
@@ -115,7 +115,7 @@ def order_line_counts(purchase: DataFrame, cart_item: DataFrame, period: Period,
     along in the first aggregation level: an id always belongs to one order,
     and grouping on it lets that level reuse the join's partitioning.
     """
-    lines = order_lines(restrict(purchase, merchants), restrict(cart_item, merchants))
+    lines = distinct_order_lines(restrict(purchase, merchants), restrict(cart_item, merchants))
     return windowed_metrics(lines, ["merchant_id"], [
         Measure("order_line_count", DISTINCT, "timestamp", value="id"),
     ], period, id_companions=["purchase_order"])

@@ -85,9 +85,9 @@ def cross_merchant_cart_items(purchase: DataFrame, cart_item: DataFrame) -> Data
     One row per cart item id: ``id, purchase_order, item_merchant_id,
     order_merchant_id``.
     """
-    orders = purchase.select(F.col("order_id").alias("purchase_order"),
-                             F.col("merchant_id").alias("order_merchant_id")) \
-        .where(F.col("order_merchant_id").isNotNull())
+    # Replayed orders collapse map-side before the join (copies are identical).
+    orders = purchase.where(F.col("merchant_id").isNotNull()).groupBy(
+        F.col("order_id").alias("purchase_order")).agg(F.min("merchant_id").alias("order_merchant_id"))
     items = cart_item.select("id", "purchase_order", F.col("merchant_id").alias("item_merchant_id")) \
         .where(F.col("item_merchant_id").isNotNull())
     pairs = items.join(orders, "purchase_order", "inner") \

@@ -23,11 +23,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table from ``base_dir`` with its declared schema.
 
-    Columns are selected by name and cast to the declared type, so files whose
-    physical types are narrower (for example ``int`` ids) still load.
+    The declared schema is given to the reader, so no file footer is read to
+    infer one; columns are then cast to the declared type (a no-op when the
+    files match), so files with narrower physical types still load.
     """
     schema = schemas.ALL_TABLES[name]
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(base_dir, name))
     return conform(df, schema)
 
 
@@ -36,17 +37,20 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazily read source tables of one folder."""
+    """Source tables of one folder, each read (lazily) at most once."""
 
-    spark: SparkSession
-    base_dir: str
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark = spark
+        self.base_dir = base_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.ALL_TABLES:
-            return read_table(self.spark, self.base_dir, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in schemas.ALL_TABLES:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.base_dir, name)
+        return self._read[name]
 
 
 @dataclass(frozen=True)

@@ -64,7 +64,19 @@ def write_snapshot_csv(snapshot: DataFrame, out_dir: str, as_of: int,
     return path
 
 
+# What the reader returns for a quoted empty field, so that it stays apart
+# from an unquoted empty field (NULL); mapped back to '' after reading.
+_EMPTY_MARK = "\u0000"
+
+
 def read_snapshot_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a snapshot CSV folder back with its declared schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true") \
-        .option("mode", "FAILFAST").csv(path)
+    """Read a snapshot CSV folder back with its declared schema.
+
+    An empty field is NULL; a quoted empty field ``""`` is the empty string.
+    """
+    df = spark.read.schema(schema).options(**_CSV_OPTIONS).option("multiLine", "true") \
+        .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])

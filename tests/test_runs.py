@@ -38,7 +38,8 @@ def test_plain_number_round_trips(spark):
 def test_csv_round_trip_of_awkward_names(spark, tmp_path):
     # Made-up merchant names with separators, quotes, spaces and non-ASCII text.
     rows = [(1, 10, 0.5, "Comma, Inc."), (2, 20, 1e-9, 'Quote "Q" Ltd'), (3, 30, None, "  padded  "),
-            (4, 40, 2.5e10, "Åkerlund ☕ 株式会社"), (5, None, 0.125, None)]
+            (4, 40, 2.5e10, "Åkerlund ☕ 株式会社"), (5, None, 0.125, None), (6, 60, -0.0001, ""),
+            (7, 70, 3.0, "two\nlines")]
     df = spark.createDataFrame(rows, "position int, merchant_id bigint, r double, merchant_name string")
     path = write_snapshot_csv(df, str(tmp_path), AS_OF)
     assert os.path.basename(path) == "daily_merchant_metrics_2025-12-01.csv"

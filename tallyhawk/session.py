@@ -16,15 +16,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "tallyhawk",
+def build_session(master: str | None = "local[*]", app_name: str = "tallyhawk",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
-    UTC session time zone (day boundaries are UTC), AQE with partition
-    coalescing and skew-join splitting, and the Spark UI off.
+    UTC session time zone, AQE with partition coalescing and skew-join
+    splitting, and the Spark UI off.  ``master=None`` leaves the master to
+    ``spark-submit``.  (Results never depend on the session time zone; it
+    only sets how timestamps print.)
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

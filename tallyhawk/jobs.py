@@ -488,3 +488,8 @@ def review_decision_model(spark: SparkSession, base_dir: str, as_of: int | None
     """Scores of the last seven days' orders for being sent to manual review."""
     t, p = _setup(spark, base_dir, as_of)
     return model.review_scores(t.purchase, p)
+
+
+def wow_alerts(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Merchants and metrics that moved sharply against the same day a week earlier."""
+    return report.wow_alerts(metrics_long(spark, base_dir, as_of))

@@ -29,6 +29,7 @@ CASES = [
     ("wow_deltas", jobs.wow_deltas),
     ("fleet_report", jobs.fleet_report),
     ("merchant_report", jobs.merchant_report),
+    ("wow_alerts", jobs.wow_alerts),
 ]
 
 

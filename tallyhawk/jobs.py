@@ -24,7 +24,7 @@ from tallyhawk.streaming import live
 from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.extract import land_tables
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
-from tallyhawk.sources.state_store import AppendOnlyTable, VersionedTable
+from tallyhawk.sources.state_store import AppendOnlyTable
 from tallyhawk.sources.tables import Tables, conform, table_path
 from tallyhawk.sources.watchlist import parse_watchlist
 
@@ -418,7 +418,7 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, first_date: str = "202
 def return_request_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every status extract, in order, into the stored return-request state."""
     t = Tables(spark, base_dir)
-    store = VersionedTable(spark, out_dir or run_folder(spark, "return_state"))
+    store = incremental.return_state_store(spark, out_dir or run_folder(spark, "return_state"))
     return incremental.upsert_return_state(store, t.return_request, t.return_updates)
 
 

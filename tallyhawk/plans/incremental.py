@@ -4,10 +4,9 @@ Both jobs are idempotent per batch: re-applying a batch changes nothing, and a
 restart resumes at the first batch missing from the store's log.
 
 * The return-request state merges each daily status extract by ``return_id``,
-  in extract order.  Only requests present in the batch are re-merged; the
-  rest of the state is carried over by an anti-join against the batch's ids,
-  which the planner broadcasts when the batch is small, so the stored state is
-  scanned once per batch but never shuffled.
+  in extract order, into a changelog store: applying an extract writes only
+  the extract, and the winning-version merge is folded in when the state is
+  read or compacted.
 * The order table inserts each order id once.  The ids of a batch that are
   already stored are found by a semi-join of the store against the batch
   (again a broadcast when the batch is small), never by shuffling the store.
@@ -21,40 +20,34 @@ from pyspark.sql import functions as F
 from tallyhawk.plans.returns import (
     STATE_COLUMNS, base_versions, extract_versions, winning_versions,
 )
-from tallyhawk.sources.state_store import AppendOnlyTable, VersionedTable, ordered_batches
+from tallyhawk.sources.state_store import AppendOnlyTable, ChangelogTable, ordered_batches
 
 
-def upsert_return_state(store: VersionedTable, return_request: DataFrame,
+def return_state_store(spark, root: str, compact_every: int = 20) -> ChangelogTable:
+    """The stored return-request state: winning versions, merged by ``return_id``."""
+    return ChangelogTable(spark, root, merge=winning_versions, compact_every=compact_every)
+
+
+def upsert_return_state(store: ChangelogTable, return_request: DataFrame,
                         return_updates: DataFrame) -> DataFrame:
     """Apply every extract not yet applied, in ``extracted_at`` order.
 
-    The store starts as the base table with exact copies collapsed.  Returns
-    the current state: one row per ``return_id``.
+    The store starts as the base table with exact copies collapsed.  Each
+    extract is merged by ``return_id``: appended to the store's log and
+    folded in by the winning-version rule, which is idempotent and
+    order-insensitive, so re-applying a batch or resuming after a stop gives
+    the same state.  The store is compacted at the end.  Returns the current
+    state: one row per ``return_id``.
     """
-    applied = store.applied()
-    if "base" not in applied:
-        store.commit(winning_versions(base_versions(return_request)), "base")
+    if "base" not in store.applied():
+        store.append(winning_versions(base_versions(return_request)), "base")
     for extracted_at in ordered_batches(return_updates, "extracted_at"):
-        key = extracted_at.isoformat()
-        if key in applied:
-            continue
         batch = extract_versions(return_updates.where(F.col("extracted_at") == F.lit(extracted_at)))
-        store.commit(merge_versions(store.read(), batch), key)
+        store.append(batch, extracted_at.isoformat())
+    store.compact()
     return store.read().select(*STATE_COLUMNS)
 
 
-def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge new versions into a state of winning versions, by ``return_id``.
-
-    Requests absent from the batch are carried over unchanged; only the
-    batch's requests are re-decided, among their stored and new versions.
-    """
-    ids = batch.select("return_id").distinct()
-    untouched = state.join(ids, "return_id", "left_anti")
-    touched = state.join(ids, "return_id", "left_semi").unionByName(batch.select(*state.columns))
-    return untouched.unionByName(winning_versions(touched).select(*state.columns))
-
-
 def insert_new_orders(store: AppendOnlyTable, batch: DataFrame, key: str) -> None:
     """Insert the batch's orders whose ``order_id`` is not stored yet."""
     if key in store.applied():

@@ -1,10 +1,10 @@
-"""A table kept as numbered immutable versions plus a log of applied batches.
+"""Stored tables maintained batch by batch, with a log of applied batches.
 
-``<root>/v=<n>`` holds version ``n`` as Parquet; ``<root>/_log`` holds one row
-per applied batch (``version, batch``), appended only after that version is
-completely written.  A job that stops part way leaves at most an unlogged
-version folder, which the next run overwrites, so every batch is applied
-exactly once and a restart resumes at the first batch not in the log.
+Every store keeps ``<root>/_log``: one row per applied batch, appended only
+after the batch's data is completely written.  A job that stops part way
+leaves at most unlogged data, which the next run ignores or overwrites, so
+every batch is applied exactly once and a restart resumes at the first batch
+not in the log.
 """
 
 from __future__ import annotations
@@ -20,50 +20,6 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
-class VersionedTable:
-    """Versions of one table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._entries: list[tuple[int, str]] | None = None
-
-    def _log(self) -> list[tuple[int, str]]:
-        # Read once per store object; this process's own commits keep it current.
-        if self._entries is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-            except AnalysisException:
-                rows = []
-            self._entries = sorted((r["version"], r["batch"]) for r in rows)
-        return self._entries
-
-    def applied(self) -> set[str]:
-        """Batches already applied."""
-        return {batch for _, batch in self._log()}
-
-    def version(self) -> int | None:
-        """The latest complete version, or None for an empty store."""
-        log = self._log()
-        return log[-1][0] if log else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        if v is None:
-            raise ValueError(f"no version stored under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v={v}")
-
-    def commit(self, df: DataFrame, batch: str) -> int:
-        """Write ``df`` as the next version and log ``batch`` as applied."""
-        current = self.version()
-        nxt = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        self.spark.createDataFrame([(nxt, batch)], _LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/_log")
-        self._log().append((nxt, batch))
-        return nxt
-
-
 class AppendOnlyTable:
     """A table that only grows, with a log of the batches appended to it."""
 
@@ -99,3 +55,103 @@ def ordered_batches(df: DataFrame, column: str) -> list:
     the loop over batches.
     """
     return [r[0] for r in df.select(column).distinct().orderBy(F.col(column)).collect()]
+
+
+class ChangelogTable:
+    """Keyed state kept as an append-only log of batches, merged when read.
+
+    Each applied batch is appended as its own ``<root>/delta/seq=<n>`` folder,
+    so applying a batch costs the batch's size, not the table's.  ``merge``
+    turns the union of the last compacted base and the later deltas into the
+    current table (for example: the latest row per key, or an OR over flags);
+    rows carry ``__seq``, the sequence number of the batch that wrote them.
+    Every ``compact_every`` batches, and on :meth:`compact`, the merged table
+    is written as a new base, so reads never scan an unbounded log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge, compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+        self._entries: list[tuple[int, str]] | None = None
+
+    def _log(self) -> list[tuple[int, str]]:
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((r["version"], r["batch"]) for r in rows)
+        return self._entries
+
+    def _record(self, seq: int, entry: str) -> None:
+        self.spark.createDataFrame([(seq, entry)], _LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_log")
+        self._log().append((seq, entry))
+
+    def applied(self) -> set[str]:
+        return {entry for _, entry in self._log() if not entry.startswith("compacted:")}
+
+    def _seq(self) -> int:
+        return max((seq for seq, _ in self._log()), default=-1)
+
+    def _base(self) -> int | None:
+        bases = [seq for seq, entry in self._log() if entry.startswith("compacted:")]
+        return max(bases) if bases else None
+
+    def append(self, df: DataFrame, batch: str) -> None:
+        """Append ``df`` as the next batch (skipped if ``batch`` was applied)."""
+        if batch in self.applied():
+            return
+        seq = self._seq() + 1
+        df.withColumn("__seq", F.lit(seq)).write.mode("overwrite") \
+            .parquet(f"{self.root}/delta/seq={seq}")
+        self._record(seq, batch)
+        since = self._base()
+        if sum(1 for s, e in self._log() if s > (since if since is not None else -1)
+               and not e.startswith("compacted:")) >= self.compact_every:
+            self.compact()
+
+    def _parts(self) -> DataFrame | None:
+        base = self._base()
+        later = [s for s, e in self._log() if not e.startswith("compacted:")
+                 and (base is None or s > base)]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/base/seq={base}"))
+        if later:
+            # Only logged batches: a folder left by a stopped run is ignored.
+            deltas = self.spark.read.option("basePath", f"{self.root}/delta").parquet(
+                *[f"{self.root}/delta/seq={s}" for s in later]).drop("seq")
+            parts.append(deltas)
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def read(self) -> DataFrame | None:
+        """The current table, or None before the first batch."""
+        parts = self._parts()
+        return None if parts is None else self.merge(parts)
+
+    def compact(self) -> None:
+        """Write the merged table as the new base."""
+        current = self.read()
+        if current is None:
+            return
+        seq = self._seq()
+        if self._base() == seq:
+            return
+        current.withColumn("__seq", F.lit(seq)).write.mode("overwrite") \
+            .parquet(f"{self.root}/base/seq={seq}")
+        self._record(seq, f"compacted:{seq}")
+
+
+def latest_by_key(keys):
+    """Merge for changelogs of complete rows: the row of the latest batch per key."""
+    def merge(parts: DataFrame) -> DataFrame:
+        values = [c for c in parts.columns if c not in keys and c != "__seq"]
+        best = F.max(F.struct(F.col("__seq"), *[F.col(c) for c in values])).alias("__best")
+        return parts.groupBy(*keys).agg(best).select(
+            *keys, *[F.col(f"__best.{c}").alias(c) for c in values])
+    return merge

@@ -4,10 +4,11 @@
   schema, read in file order.
 * Append-only outputs go to Spark's file sink, whose commit log makes each
   row land exactly once even across restarts.
-* Keyed state goes to a :class:`~tallyhawk.sources.state_store.VersionedTable`
-  through ``foreachBatch``: each micro-batch is merged by key and its epoch id
-  is logged with the new version, so an epoch replayed after a failure is
-  recognised and skipped.
+* Keyed state goes to a :class:`~tallyhawk.sources.state_store.ChangelogTable`
+  through ``foreachBatch``: each micro-batch is appended with its epoch id in
+  the table's log, so an epoch replayed after a failure is recognised and
+  skipped, and a micro-batch costs its own size; rows are merged by key when
+  the table is read or compacted.
 * A query runs with the ``availableNow`` trigger: it consumes everything
   present, in as many micro-batches as the source limits allow, and stops.
   Restarting with the same checkpoint folder resumes after the last
@@ -16,13 +17,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk import schemas
-from tallyhawk.sources.state_store import VersionedTable
+from tallyhawk.sources.state_store import ChangelogTable
 from tallyhawk.sources.tables import table_path
 
 
@@ -60,38 +61,30 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, name: str):
             .outputMode("append").trigger(availableNow=True).start())
 
 
-class UpsertSink:
-    """``foreachBatch`` target merging each micro-batch into a versioned table.
+class ChangelogSink:
+    """``foreachBatch`` target appending each micro-batch to a changelog table.
 
-    ``merge(current, batch)`` returns the new table; the default replaces the
-    rows whose ``keys`` appear in the batch (right for update-mode
-    aggregations, whose output rows carry complete values).
+    ``prepare`` may reshape a micro-batch before it is appended (for example,
+    fold new join pairs into per-key flags).
     """
 
-    def __init__(self, store: VersionedTable, keys: Sequence[str], empty: DataFrame,
-                 merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-                 prefix: str = "epoch"):
-        self.store = store
-        self.keys = list(keys)
+    def __init__(self, table: ChangelogTable, empty: DataFrame,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None, prefix: str = "epoch"):
+        self.table = table
         self.empty = empty
-        self.merge = merge or self.replace_keys
+        self.prepare = prepare
         self.prefix = prefix
 
-    def replace_keys(self, current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
-
     def current(self) -> DataFrame:
-        return self.empty if self.store.version() is None else self.store.read()
+        merged = self.table.read()
+        return self.empty if merged is None else merged
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        key = f"{self.prefix}:{epoch_id}"
-        if key in self.store.applied():
-            return
-        self.store.commit(self.merge(self.current(), batch), key)
+        rows = batch if self.prepare is None else self.prepare(batch)
+        self.table.append(rows, f"{self.prefix}:{epoch_id}")
 
 
-def start_upsert(df: DataFrame, sink: UpsertSink, checkpoint: str, name: str,
+def start_upsert(df: DataFrame, sink: ChangelogSink, checkpoint: str, name: str,
                  output_mode: str = "update"):
     """Run ``df`` into ``sink`` through ``foreachBatch``."""
     return (df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -9,8 +9,8 @@ previous run stopped, without losing or double counting rows.
 What each job keeps as state:
 
 * order metrics and hourly orders: Spark's streaming aggregation state (one
-  row per merchant, or per merchant and hour), emitted in update mode and
-  upserted by key;
+  row per merchant, or per merchant and hour), emitted in update mode into a
+  changelog whose latest row per key is the current value;
 * return metrics: per request, the number of request copies, the request's
   fields, its number of detail lines and their value -- so pairs can be
   counted whichever side arrives first, with one state row per request;
@@ -34,19 +34,23 @@ from pyspark.sql import functions as F
 from tallyhawk.functions.windows import WINDOW_ORDER, Period
 from tallyhawk.operators.windowed import COUNT, SUM, Measure, windowed_metrics
 from tallyhawk.plans import metrics, quality
-from tallyhawk.plans.incremental import merge_versions
+from tallyhawk.plans.incremental import return_state_store
 from tallyhawk.plans.returns import STATE_COLUMNS, base_versions, extract_versions, winning_versions
 from tallyhawk.schemas import MONEY_SUM
-from tallyhawk.sources.state_store import VersionedTable
+from tallyhawk.sources.state_store import ChangelogTable, latest_by_key
 from tallyhawk.streaming.common import (
-    UpsertSink, empty_like, hour_start, run_until_caught_up, start_file_sink, start_upsert,
+    ChangelogSink, empty_like, hour_start, run_until_caught_up, start_file_sink, start_upsert,
     stream_table,
 )
 
 
+def _keyed(spark, root: str, keys: list[str]) -> ChangelogTable:
+    return ChangelogTable(spark, root, merge=latest_by_key(keys))
+
+
 def _order_metrics_query(spark, base_dir, period, root, name="order_metrics"):
     agg = metrics.order_metrics(stream_table(spark, base_dir, "purchase"), period)
-    sink = UpsertSink(VersionedTable(spark, f"{root}/{name}"), ["merchant_id"], empty_like(spark, agg))
+    sink = ChangelogSink(_keyed(spark, f"{root}/{name}", ["merchant_id"]), empty_like(spark, agg))
     return sink, start_upsert(agg, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}")
 
 
@@ -64,8 +68,8 @@ def hourly_orders(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     agg = rows.groupBy("merchant_id", hour_start(F.col("timestamp")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("amount").cast(MONEY_SUM).alias("order_value"))
-    sink = UpsertSink(VersionedTable(spark, f"{root}/hourly"), ["merchant_id", "hour_start"],
-                      empty_like(spark, agg))
+    sink = ChangelogSink(_keyed(spark, f"{root}/hourly", ["merchant_id", "hour_start"]),
+                         empty_like(spark, agg))
     run_until_caught_up(start_upsert(agg, sink, f"{root}/_checkpoints/hourly", f"hourly_{id(sink)}"))
     return sink.current()
 
@@ -94,12 +98,11 @@ def purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int, root: st
 
 def return_state(spark: SparkSession, base_dir: str, return_request: DataFrame, root: str) -> DataFrame:
     """Current return-request state, from the base table plus the extract stream."""
-    store = VersionedTable(spark, f"{root}/state")
+    store = return_state_store(spark, f"{root}/state")
     if "base" not in store.applied():
-        store.commit(winning_versions(base_versions(return_request)), "base")
+        store.append(winning_versions(base_versions(return_request)), "base")
     updates = extract_versions(stream_table(spark, base_dir, "return_updates"))
-    sink = UpsertSink(store, ["return_id"], store.read(),
-                      merge=lambda current, batch: merge_versions(current, batch))
+    sink = ChangelogSink(store, store.read())
     run_until_caught_up(start_upsert(updates, sink, f"{root}/_checkpoints/state",
                                      f"return_state_{id(sink)}", output_mode="append"))
     return store.read().select(*STATE_COLUMNS)
@@ -120,7 +123,7 @@ def _request_totals_query(spark, base_dir, root, name="request_totals"):
         F.max("initiated_at").alias("initiated_at"), F.max("updated_at").alias("updated_at"),
         F.max("review_status").alias("review_status"), F.sum("is_line").alias("lines"),
         F.sum("line_value").alias("value"))
-    sink = UpsertSink(VersionedTable(spark, f"{root}/{name}"), ["return_id"], empty_like(spark, totals))
+    sink = ChangelogSink(_keyed(spark, f"{root}/{name}", ["return_id"]), empty_like(spark, totals))
     return sink, start_upsert(totals, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}")
 
 
@@ -157,9 +160,8 @@ def _line_flags(pairs: DataFrame, period: Period) -> DataFrame:
     return pairs.groupBy("merchant_id", "purchase_order", "id").agg(*flags)
 
 
-def _merge_line_flags(current: DataFrame, batch: DataFrame) -> DataFrame:
-    both = current.unionByName(batch.select(*current.columns))
-    return both.groupBy("merchant_id", "purchase_order", "id").agg(
+def _merge_line_flags(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("merchant_id", "purchase_order", "id").agg(
         *[F.bool_or(f"in_{w}").alias(f"in_{w}") for w in WINDOW_ORDER if w != "global"])
 
 
@@ -171,11 +173,10 @@ def _order_lines_query(spark, base_dir, period, root, name="line_flags"):
     pairs = items.join(orders, (F.col("purchase_order") == F.col("o_order"))
                        & (F.col("merchant_id") == F.col("o_merchant")), "inner").select(
         "id", "purchase_order", "merchant_id", "timestamp")
-    store = VersionedTable(spark, f"{root}/{name}")
+    store = ChangelogTable(spark, f"{root}/{name}", merge=_merge_line_flags)
     empty = spark.createDataFrame([], "merchant_id bigint, purchase_order bigint, id bigint, "
                                       "in_7d boolean, in_wow boolean, in_now boolean")
-    sink = UpsertSink(store, ["merchant_id", "purchase_order", "id"], empty,
-                      merge=lambda current, batch: _merge_line_flags(current, _line_flags(batch, period)))
+    sink = ChangelogSink(store, empty, prepare=lambda batch: _line_flags(batch, period))
     return sink, start_upsert(pairs, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}",
                               output_mode="append")
 

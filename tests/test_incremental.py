@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhawk import jobs
 from tallyhawk.plans import incremental
 from tallyhawk.plans.returns import STATE_COLUMNS
-from tallyhawk.sources.state_store import AppendOnlyTable, VersionedTable
+from tallyhawk.sources.state_store import AppendOnlyTable
 from tallyhawk.sources.tables import Tables
 from tallyhawk import schemas
 from tests.compare import assert_matches_reference, spark_rows
@@ -28,16 +28,16 @@ def test_upsert_resumes_and_reapplies_nothing(spark, sf_dir, tmp_path):
     extracts = sorted(r[0] for r in t.return_updates.select("extracted_at").distinct().collect())
     # Stop after the first few extracts, then start again over all of them.
     early = t.return_updates.where(F.col("extracted_at") <= F.lit(extracts[4]))
-    incremental.upsert_return_state(VersionedTable(spark, root), t.return_request, early)
-    store = VersionedTable(spark, root)
-    assert store.version() == 5
+    incremental.upsert_return_state(incremental.return_state_store(spark, root, compact_every=3),
+                                    t.return_request, early)
+    store = incremental.return_state_store(spark, root, compact_every=3)
+    assert store.applied() == {"base"} | {e.isoformat() for e in extracts[:5]}
     resumed = incremental.upsert_return_state(store, t.return_request, t.return_updates)
-    assert store.version() == len(extracts)
+    assert store.applied() == {"base"} | {e.isoformat() for e in extracts}
     fresh = jobs.return_request_latest(spark, sf_dir)
     assert spark_rows(resumed) == spark_rows(fresh.select(*STATE_COLUMNS))
     # Running again applies nothing new.
     again = incremental.upsert_return_state(store, t.return_request, t.return_updates)
-    assert store.version() == len(extracts)
     assert spark_rows(again) == spark_rows(resumed)
 
 

@@ -173,6 +173,11 @@ def fleet_report(spark: SparkSession, base_dir: str, as_of: int | None = None) -
     return report.fleet_report(fleet_snapshot(spark, base_dir, as_of))
 
 
+def merchant_report_pages(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The watch-list report as one text page per position, ready to print."""
+    return report.report_pages(merchant_report(spark, base_dir, as_of))
+
+
 # --- data quality and de-duplication -------------------------------------
 
 def _write_read(spark: SparkSession, df: DataFrame, path: str, **partition) -> DataFrame:

@@ -85,3 +85,45 @@ def wow_alerts(long: DataFrame, share: float = ALERT_SHARE, min_count: float = A
         "merchant_id", "metric_position", "metric", "v_now", "v_wow",
         change.alias("relative_change"),
         F.when(now > wow, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
+
+
+# The printed report's title and the column headings of its metric table.
+REPORT_TITLE = "Live Monitoring Report"
+PAGE_HEADINGS = ["Metric", "Last 24 hours", "Last 7 Days", "WoW - Last 24 hrs", "Lifetime"]
+_PAGE_CELLS = ["label", "last_24_hours", "last_7_days", "wow_delta", "lifetime"]
+
+
+def report_pages(report: DataFrame) -> DataFrame:
+    """One text page per watch-list position, in watch-list order.
+
+    A page is the merchant heading, a blank line, the table headings, a rule
+    and the ten metric rows in metric order; cells are separated by ``" | "``
+    and padded to the widest cell of their column on that page (labels to the
+    left, numbers to the right), so the page reads as a table in any
+    fixed-width font and a document renderer only has to lay it out.
+
+    Each group holds exactly the ten rows of one position, so collecting them
+    is bounded whatever the data size.  Output: ``position, merchant_id,
+    heading, page``.
+    """
+    rows = report.groupBy("position", "merchant_id", "heading").agg(
+        F.array_sort(F.collect_list(F.struct("metric_position", *_PAGE_CELLS))).alias("__rows"))
+    def cell_length(cell):
+        return lambda r: F.length(r[cell])
+
+    widths = [
+        F.greatest(F.lit(len(head)),
+                   F.coalesce(F.array_max(F.transform("__rows", cell_length(cell))), F.lit(0)))
+        for head, cell in zip(PAGE_HEADINGS, _PAGE_CELLS)
+    ]
+
+    def line(values):
+        padded = [F.rpad(values[0], widths[0], " ")]
+        padded += [F.lpad(v, w, " ") for v, w in zip(values[1:], widths[1:])]
+        return F.concat_ws(" | ", *padded)
+
+    headings = line([F.lit(h) for h in PAGE_HEADINGS])
+    rule = F.concat_ws("-+-", *[F.repeat(F.lit("-"), w) for w in widths])
+    body = F.array_join(F.transform("__rows", lambda r: line([r[c] for c in _PAGE_CELLS])), "\n")
+    page = F.concat_ws("\n", F.col("heading"), F.lit(""), headings, rule, body)
+    return rows.select("position", "merchant_id", "heading", page.alias("page")).orderBy("position")

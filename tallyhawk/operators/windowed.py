@@ -49,11 +49,21 @@ class Measure:
     cast: T.DataType | None = None
 
 
-def _cond(period: Period, window: str, m: Measure) -> Column | None:
-    pred = period.predicate(window, m.time)
-    if m.where is None:
-        return pred
-    return m.where if pred is None else (pred & m.where)
+class _Predicates:
+    """Window predicates of one aggregation, each built once per time column."""
+
+    def __init__(self, period: Period):
+        self.period = period
+        self._built: dict[tuple[str, str], Column | None] = {}
+
+    def cond(self, window: str, m: Measure) -> Column | None:
+        key = (window, m.time)
+        if key not in self._built:
+            self._built[key] = self.period.predicate(window, m.time)
+        pred = self._built[key]
+        if m.where is None:
+            return pred
+        return m.where if pred is None else (pred & m.where)
 
 
 def _count(cond: Column | None, weight: str | None) -> Column:
@@ -93,10 +103,11 @@ def windowed_metrics(df: DataFrame, keys: Sequence[str], measures: Sequence[Meas
 
 
 def _single_level(df, keys, measures, period, windows):
+    preds = _Predicates(period)
     aggs = []
     for m in measures:
         for w in windows:
-            cond = _cond(period, w, m)
+            cond = preds.cond(w, m)
             if m.kind == COUNT:
                 agg = _count(cond, m.weight)
                 if m.weight is not None:
@@ -111,11 +122,12 @@ def _single_level(df, keys, measures, period, windows):
 
 def _two_level(df, keys, measures, period, windows, id_col, companions):
     level1_keys = keys + [c for c in [id_col] + companions if c not in keys]
+    preds = _Predicates(period)
     partial = []
     final = []
     for m in measures:
         for w in windows:
-            cond = _cond(period, w, m)
+            cond = preds.cond(w, m)
             out = f"{m.name}_{w}"
             tmp = f"__{out}"
             if m.kind == COUNT:
@@ -136,7 +148,7 @@ def _two_level(df, keys, measures, period, windows, id_col, companions):
 
 def _finish(agg: Column, m: Measure) -> Column:
     if m.cast is not None:
-        return agg.cast(m.cast)
+        return agg.cast(m.cast.simpleString())
     if m.kind in (COUNT, DISTINCT):
         return agg.cast("bigint")
     return agg

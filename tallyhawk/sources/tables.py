@@ -34,7 +34,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Project ``df`` onto ``schema``: declared names, order and types."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Casting to a type name is one call into the JVM; a DataType object costs several.
+    return df.select([F.col(f.name).cast(f.dataType.simpleString()).alias(f.name)
+                      for f in schema.fields])
 
 
 class Tables:

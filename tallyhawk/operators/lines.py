@@ -2,7 +2,9 @@
 
 Both are plain equi-joins that Spark plans as shuffle (sort-merge) joins at
 scale, or broadcast joins when adaptive execution measures one side as small.
-Skewed keys are split by adaptive execution's skew-join handling.
+The per-merchant metrics do not pair lines with orders at all: they count
+lines per order first and join one row per order on each side
+(:func:`dated_order_lines`), so a hot order cannot skew the join.
 """
 
 from __future__ import annotations
@@ -37,24 +39,54 @@ def order_times(purchase: DataFrame) -> DataFrame:
 
     Replayed purchase rows are exact copies, so they collapse to one row; the
     hash aggregation does this map-side, so even a copy group holding a large
-    share of all rows never reaches a join.  The result is hash-partitioned on
-    ``(purchase_order, merchant_id)``, the order-line join key, so the join
-    reuses it instead of shuffling again.
+    share of all rows never reaches a join.
     """
     return purchase.where(F.col("merchant_id").isNotNull()).groupBy(
         F.col("order_id").alias("purchase_order"), "merchant_id"
     ).agg(F.min("timestamp").alias("timestamp"))
 
 
+def order_line_totals(cart_item: DataFrame) -> DataFrame:
+    """Distinct line ids per order and merchant: ``purchase_order, merchant_id, lines``.
+
+    Grouped first by order, merchant *and* id, so replayed copies collapse
+    map-side and an order with a very large share of all lines is spread over
+    many tasks by its ids; the second level adds one partial count per task
+    and order.  Lines without a merchant are left out.
+    """
+    ids = cart_item.where(F.col("merchant_id").isNotNull()).select(
+        "purchase_order", "merchant_id", "id").distinct()
+    return ids.groupBy("purchase_order", "merchant_id").agg(F.count("id").alias("lines"))
+
+
+def dated_order_lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
+    """Own order lines counted per order, with the order's time.
+
+    ``purchase_order, merchant_id, lines, timestamp``: one row per order of
+    the same merchant as its lines.  Both join inputs hold one row per order,
+    so no order, however many lines it has, makes the join skewed.  Since a
+    cart-item id belongs to one order, summing ``lines`` over a merchant's
+    orders gives its distinct own lines.
+    """
+    return order_line_totals(cart_item).join(
+        order_times(purchase), ["purchase_order", "merchant_id"], "inner")
+
+
 def distinct_order_lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
     """Order lines with replayed orders collapsed: ``id, purchase_order, merchant_id, timestamp``.
 
     The same lines as :func:`order_lines` but each purchase copy group counts
-    once, which is all a distinct count over lines needs.
+    once, which is all a distinct count over lines needs.  The orders are
+    reduced to distinct ``(order, merchant, time)`` rows, a grouping that does
+    not match the join key, so both join inputs arrive through their own
+    shuffle on the key; that is the shape in which adaptive execution splits
+    an order with very many lines over several tasks.
     """
     c = cart_item.select("id", "purchase_order", "merchant_id").where(
         F.col("merchant_id").isNotNull())
-    return c.join(order_times(purchase), ["purchase_order", "merchant_id"], "inner").select(
+    orders = purchase.where(F.col("merchant_id").isNotNull()).select(
+        F.col("order_id").alias("purchase_order"), "merchant_id", "timestamp").distinct()
+    return c.join(orders, ["purchase_order", "merchant_id"], "inner").select(
         "id", "purchase_order", "merchant_id", "timestamp")
 
 

@@ -79,18 +79,13 @@ def _sum(cond: Column | None, value: str) -> Column:
 
 
 def windowed_metrics(df: DataFrame, keys: Sequence[str], measures: Sequence[Measure],
-                     period: Period, windows: Sequence[str] = WINDOW_ORDER,
-                     id_companions: Sequence[str] = ()) -> DataFrame:
+                     period: Period, windows: Sequence[str] = WINDOW_ORDER) -> DataFrame:
     """Aggregate ``measures`` per ``keys`` and window in one pass.
 
     Output columns: ``keys``, then ``<measure>_<window>`` for every measure in
     order and every window in ``windows`` order.
 
-    All distinct measures must count the same column.  ``id_companions`` are
-    columns that are functionally determined by that id (the same id always
-    carries the same value); adding them to the first-level key lets that
-    level reuse an existing hash partitioning of the input, such as the one a
-    preceding join on those columns leaves behind, instead of shuffling again.
+    All distinct measures must count the same column.
     """
     keys = list(keys)
     distinct_cols = {m.value for m in measures if m.kind == DISTINCT}
@@ -98,8 +93,7 @@ def windowed_metrics(df: DataFrame, keys: Sequence[str], measures: Sequence[Meas
         raise ValueError("all distinct measures must count the same column")
     if not distinct_cols:
         return _single_level(df, keys, measures, period, windows)
-    return _two_level(df, keys, measures, period, windows, distinct_cols.pop(),
-                      list(id_companions))
+    return _two_level(df, keys, measures, period, windows, distinct_cols.pop())
 
 
 def _single_level(df, keys, measures, period, windows):
@@ -120,8 +114,8 @@ def _single_level(df, keys, measures, period, windows):
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _two_level(df, keys, measures, period, windows, id_col, companions):
-    level1_keys = keys + [c for c in [id_col] + companions if c not in keys]
+def _two_level(df, keys, measures, period, windows, id_col):
+    level1_keys = keys + ([id_col] if id_col not in keys else [])
     preds = _Predicates(period)
     partial = []
     final = []

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.rates import return_rate, review_rate
 from tallyhawk.functions.windows import DAY_MS, WINDOW_ORDER
-from tallyhawk.operators.lines import distinct_order_lines, return_detail_totals
+from tallyhawk.operators.lines import dated_order_lines, return_detail_totals
 from tallyhawk.plans.metrics import (
     APPROVED, DECLINED, REVIEW, SNAPSHOT_COLUMNS, with_merchant_name,
 )
@@ -77,10 +77,9 @@ def _day_grain(purchase, cart_item, return_request, return_details, lo, hi) -> D
         purchase.where(F.col("merchant_id").isNotNull()), "timestamp", lo, hi,
         n=F.lit(1), v=amount.cast(MONEY_SUM), nv=amount.isNotNull().cast("int"),
         r=(F.col("decision") == F.lit(REVIEW)).cast("int"))
-    # One row per distinct own order line (an id always has one order time).
-    lines = distinct_order_lines(purchase, cart_item).groupBy("merchant_id", "purchase_order", "id") \
-        .agg(F.min("timestamp").alias("timestamp"))
-    line_days = _family(lines, "timestamp", lo, hi, l=F.lit(1))
+    # Distinct own lines per order, dated by the order (an id belongs to one order).
+    line_days = _family(dated_order_lines(purchase, cart_item), "timestamp", lo, hi,
+                        l=F.col("lines"))
     pairs = return_request.where(F.col("merchant_id").isNotNull()).join(
         return_detail_totals(return_details), "return_id", "inner")
     # Distinct requests by opening time; values of every request row (copies multiply).

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions.rates import return_rate, review_rate
 from tallyhawk.functions.windows import WINDOW_ORDER, Period
-from tallyhawk.operators.lines import distinct_order_lines, return_detail_totals
+from tallyhawk.operators.lines import order_line_totals, return_detail_totals
 from tallyhawk.operators.windowed import COUNT, DISTINCT, SUM, Measure, windowed_metrics
 from tallyhawk.schemas import MONEY_SUM
 
@@ -111,24 +111,38 @@ def order_line_counts(purchase: DataFrame, cart_item: DataFrame, period: Period,
                       merchants: Merchants = None) -> DataFrame:
     """Distinct order lines per merchant and window, dated by their order.
 
-    Only lines of the order's own merchant count.  ``purchase_order`` rides
-    along in the first aggregation level: an id always belongs to one order,
-    and grouping on it lets that level reuse the join's partitioning.
+    Only lines of the order's own merchant count.  A cart-item id belongs to
+    one order, so a merchant's distinct lines in a window are the sum of its
+    orders' distinct lines over the orders in that window.  Lines are counted
+    per order first (spread over tasks by id), each order gets one flag per
+    window (true when any of its copies falls in it), and the two are joined
+    with one row per order on each side, so neither a hot merchant nor an
+    order with a very large share of all lines lands in one task.
     """
-    lines = distinct_order_lines(restrict(purchase, merchants), restrict(cart_item, merchants))
-    return windowed_metrics(lines, ["merchant_id"], [
-        Measure("order_line_count", DISTINCT, "timestamp", value="id"),
-    ], period, id_companions=["purchase_order"])
+    orders = restrict(purchase, merchants).where(F.col("merchant_id").isNotNull())
+    flags = orders.groupBy(F.col("order_id").alias("purchase_order"), "merchant_id").agg(
+        *[F.bool_or(period.predicate(w, "timestamp")).alias(f"__in_{w}")
+          for w in WINDOW_ORDER if w != "global"])
+    dated = order_line_totals(restrict(cart_item, merchants)).join(
+        flags, ["purchase_order", "merchant_id"], "inner")
+    counts = []
+    for w in WINDOW_ORDER:
+        lines = F.col("lines") if w == "global" else F.when(F.col(f"__in_{w}"), F.col("lines"))
+        counts.append(F.coalesce(F.sum(lines), F.lit(0)).cast("bigint").alias(f"order_line_count_{w}"))
+    return dated.groupBy("merchant_id").agg(*counts)
 
 
 def return_metrics(return_request: DataFrame, return_details: DataFrame, period: Period,
                    merchants: Merchants = None) -> DataFrame:
     """Return count, value, approvals and declines per merchant and window.
 
-    Every request-row/detail-row pair counts, so the details are first folded
-    per request (line count and value) and the approval and decline counts
-    weight each request row by its number of lines.  Returns are dated by
-    ``initiated_at``, decisions by ``updated_at``.
+    Every request-row/detail-row pair counts.  Both sides are folded before
+    the join: the details per request (line count and value), and replayed
+    copies of a request into one row with their number of ``copies``, so a
+    request with very many lines or copies reaches the join as one row.  The
+    value and the approval and decline counts are then weighted by copies
+    times lines.  Returns are dated by ``initiated_at``, decisions by
+    ``updated_at``.
     """
     rr = restrict(return_request, merchants).select(
         "return_id", "merchant_id", "initiated_at", "updated_at", "review_status")
@@ -136,7 +150,11 @@ def return_metrics(return_request: DataFrame, return_details: DataFrame, period:
     rd = return_details
     if merchants is not None:
         rd = rd.join(rr.select("return_id"), "return_id", "left_semi")
-    joined = rr.join(return_detail_totals(rd), "return_id", "inner")
+    requests = rr.groupBy(*rr.columns).agg(F.count(F.lit(1)).alias("copies"))
+    joined = requests.join(return_detail_totals(rd), "return_id", "inner").select(
+        "return_id", "merchant_id", "initiated_at", "updated_at", "review_status",
+        (F.col("value") * F.col("copies")).cast(MONEY_SUM.simpleString()).alias("value"),
+        (F.col("lines") * F.col("copies")).alias("lines"))
     status = F.col("review_status")
     return windowed_metrics(joined, ["merchant_id"], [
         Measure("return_count", DISTINCT, "initiated_at", value="return_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import Period
-from tallyhawk.operators.lines import distinct_order_lines
+from tallyhawk.operators.lines import dated_order_lines
 from tallyhawk.plans.metrics import SNAPSHOT_COLUMNS, fleet_snapshot, with_merchant_name
 
 
@@ -57,7 +57,7 @@ def fleet_missing_merchants(purchase: DataFrame, cart_item: DataFrame,
     candidates = ids(purchase).unionByName(ids(cart_item)).unionByName(ids(return_request)).distinct()
     # The key sets of the order and order-line rollups, without their metrics.
     with_orders = ids(purchase).select("merchant_id", F.lit(True).alias("__orders"))
-    with_lines = ids(distinct_order_lines(purchase, cart_item)).select(
+    with_lines = ids(dated_order_lines(purchase, cart_item)).select(
         "merchant_id", F.lit(True).alias("__lines"))
     flagged = candidates.join(with_orders, "merchant_id", "left").join(with_lines, "merchant_id", "left")
     return flagged.where(F.col("__orders").isNull() | F.col("__lines").isNull()).select(

@@ -82,18 +82,21 @@ def return_request_validation(return_request: DataFrame) -> tuple[DataFrame, Dat
 def cross_merchant_cart_items(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
     """Cart items whose (non-null) merchant differs from their order's.
 
-    One row per cart item id: ``id, purchase_order, item_merchant_id,
-    order_merchant_id``.
+    Distinct rows ``id, purchase_order, item_merchant_id, order_merchant_id``
+    (one per cart item id when replayed orders are exact copies).  Orders
+    are reduced to distinct ``(order, merchant)`` pairs, which collapses
+    replayed copies map-side; that grouping does not match the join key, so
+    both join inputs arrive through their own shuffle on the order id, the
+    shape in which adaptive execution splits an order with very many items.
     """
-    # Replayed orders collapse map-side before the join (copies are identical).
-    orders = purchase.where(F.col("merchant_id").isNotNull()).groupBy(
-        F.col("order_id").alias("purchase_order")).agg(F.min("merchant_id").alias("order_merchant_id"))
+    orders = purchase.where(F.col("merchant_id").isNotNull()).select(
+        F.col("order_id").alias("purchase_order"),
+        F.col("merchant_id").alias("order_merchant_id")).distinct()
     items = cart_item.select("id", "purchase_order", F.col("merchant_id").alias("item_merchant_id")) \
         .where(F.col("item_merchant_id").isNotNull())
     pairs = items.join(orders, "purchase_order", "inner") \
         .where(F.col("item_merchant_id") != F.col("order_merchant_id"))
-    return pairs.select("id", "purchase_order", "item_merchant_id", "order_merchant_id") \
-        .dropDuplicates(["id"])
+    return pairs.select("id", "purchase_order", "item_merchant_id", "order_merchant_id").distinct()
 
 
 def orphan_cart_items(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:

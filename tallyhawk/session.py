@@ -21,7 +21,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "tallyhawk",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     UTC session time zone, AQE with partition coalescing and skew-join
-    splitting, and the Spark UI off.  ``master=None`` leaves the master to
+    splitting (also where the split costs an extra shuffle after the join),
+    and the Spark UI off.  ``master=None`` leaves the master to
     ``spark-submit``.  (Results never depend on the session time zone; it
     only sets how timestamps print.)
     """
@@ -34,6 +35,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "tallyhawk",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions is not None:

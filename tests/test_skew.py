@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 
 from tallyhawk.functions.windows import DAY_MS, Period
-from tallyhawk.plans import metrics
+from tallyhawk.plans import metrics, quality
 from tests.conftest import AS_OF
 
 T = AS_OF
@@ -20,13 +20,29 @@ WINDOWS = {
 
 
 @contextmanager
-def no_broadcast(spark):
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def settings(spark, **conf):
+    old = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def no_broadcast(spark):
+    return settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def skew_detected_at_test_size(spark):
+    """Shuffle joins, with skew detection thresholds small enough for a test table."""
+    return settings(spark, **{
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    })
 
 
 def _purchases(spark, rows):
@@ -104,3 +120,22 @@ def test_replayed_request_copies_count_every_pair(spark):
             assert got[m][f"return_value_{w}"] == acc.get(f"value_{w}"), (m, w)
             assert got[m][f"approve_count_{w}"] == acc.get(f"approve_{w}", 0), (m, w)
             assert got[m][f"decline_count_{w}"] == acc.get(f"decline_{w}", 0), (m, w)
+
+
+def test_hot_order_is_split_in_the_cross_merchant_check(spark):
+    # Made-up tables: order 1 holds a third of all cart items; every seventh item
+    # carries another merchant than its order.
+    orders = [(o, 10 + o % 3, None, T, None, "APPROVE") for o in range(1, 3001)]
+    orders += [orders[0]]
+    items = [(i, 1 if i % 3 == 0 else 1 + i % 3000, 11 if i % 7 else 12) for i in range(1, 30001)]
+    purchase = _purchases(spark, orders)
+    cart_item = spark.createDataFrame(items, "id bigint, purchase_order bigint, merchant_id bigint")
+    with skew_detected_at_test_size(spark):
+        df = quality.cross_merchant_cart_items(purchase, cart_item)
+        got = sorted(tuple(r) for r in df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    merchant_of = {o: m for o, m, *_ in orders}
+    want = sorted({(i, po, m, merchant_of[po]) for i, po, m in items
+                   if po in merchant_of and m != merchant_of[po]})
+    assert got == want
+    assert "skew=true" in plan

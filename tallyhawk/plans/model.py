@@ -29,11 +29,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import DAY_MS, Period
+from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.plans.quality import VALID_DECISIONS
 
 # Weight, in orders, of the overall review rate when smoothing a history rate.
 PRIOR_ORDERS = 20.0
+# Tasks a single merchant's or customer's scored orders are spread over in the history
+# lookups; customers are many, so their lookup is copied fewer times.
+MERCHANT_BUCKETS = 32
+CUSTOMER_BUCKETS = 8
 
 FEATURES = ["log_amount", "amount_missing", "guest", "merchant_rate", "merchant_orders",
             "customer_rate", "customer_orders", "amount_vs_merchant"]
@@ -90,10 +95,14 @@ def review_scores(purchase: DataFrame, period: Period) -> DataFrame:
 
     m_day, m_all = _history(train, "merchant_id", "m")
     c_day, c_all = _history(train, "customer_id", "c")
-    train_rows = _features(train.join(m_day, ["merchant_id", "day"], "left")
-                           .join(c_day, ["customer_id", "day"], "left"), base_rate)
-    score_rows = _features(scored.join(m_all, "merchant_id", "left")
-                           .join(c_all, "customer_id", "left"), base_rate)
+    # Day-grain history spreads over days already; whole-period history is one row per
+    # merchant or customer, so those lookups are salted against a very active key.
+    train_rows = _features(
+        salted_lookup(salted_lookup(train, m_day, ["merchant_id", "day"], buckets=1),
+                      c_day, ["customer_id", "day"], buckets=1), base_rate)
+    score_rows = _features(
+        salted_lookup(salted_lookup(scored, m_all, ["merchant_id"], buckets=MERCHANT_BUCKETS),
+                      c_all, ["customer_id"], buckets=CUSTOMER_BUCKETS), base_rate)
 
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 
 from tallyhawk.functions.windows import DAY_MS, Period
+from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans import metrics, quality
 from tests.conftest import AS_OF
 
@@ -139,3 +140,24 @@ def test_hot_order_is_split_in_the_cross_merchant_check(spark):
                    if po in merchant_of and m != merchant_of[po]})
     assert got == want
     assert "skew=true" in plan
+
+
+def test_salted_lookup_equals_a_plain_left_join(spark):
+    # Made-up rows: key 1 holds a third of the facts, some keys are NULL or have no lookup row,
+    # and some fact rows are exact repeats.
+    facts = [(i, 1 if i % 3 == 0 else (None if i % 11 == 0 else i % 40), i % 2) for i in range(1, 3001)]
+    facts += facts[:30]
+    lookup = [(k, f"name {k}", k * 1.5) for k in range(0, 35)]
+    f = spark.createDataFrame(facts, "fid bigint, k bigint, d int")
+    lk = spark.createDataFrame(lookup, "k bigint, name string, score double")
+    plain = sorted(tuple(r) for r in f.join(lk, "k", "left").select("fid", "k", "d", "name", "score").collect())
+    for buckets in (1, 7):
+        got = salted_lookup(f, lk, ["k"], buckets=buckets)
+        assert got.columns == ["fid", "k", "d", "name", "score"]
+        assert sorted(tuple(r) for r in got.collect()) == plain
+    # Two-column keys, NULL in either column.
+    lk2 = spark.createDataFrame([(k, d, k * 10 + d) for k in range(40) for d in (0, 1)],
+                                "k bigint, d int, v bigint")
+    plain2 = sorted(tuple(r) for r in f.join(lk2, ["k", "d"], "left").select("fid", "k", "d", "v").collect())
+    got2 = salted_lookup(f, lk2, ["k", "d"], buckets=4)
+    assert sorted(tuple(r) for r in got2.select("fid", "k", "d", "v").collect()) == plain2

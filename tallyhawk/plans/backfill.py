@@ -80,11 +80,20 @@ def _day_grain(purchase, cart_item, return_request, return_details, lo, hi) -> D
     # Distinct own lines per order, dated by the order (an id belongs to one order).
     line_days = _family(dated_order_lines(purchase, cart_item), "timestamp", lo, hi,
                         l=F.col("lines"))
-    pairs = return_request.where(F.col("merchant_id").isNotNull()).join(
-        return_detail_totals(return_details), "return_id", "inner")
+    # Replayed request copies fold into one row with their count before the join, so
+    # the join sees one row per request on each side; every request-row/line pair still
+    # counts, through the copy weight.
+    rr = return_request.where(F.col("merchant_id").isNotNull()).select(
+        "return_id", "merchant_id", "initiated_at", "updated_at", "review_status")
+    folded = rr.groupBy(*rr.columns).agg(F.count(F.lit(1)).alias("copies"))
+    pairs = folded.join(return_detail_totals(return_details), "return_id", "inner").select(
+        "return_id", "merchant_id", "initiated_at", "updated_at", "review_status",
+        (F.col("value") * F.col("copies")).cast(MONEY_SUM.simpleString()).alias("value"),
+        F.when(F.col("value").isNotNull(), F.col("copies")).otherwise(F.lit(0)).alias("values"),
+        (F.col("lines") * F.col("copies")).alias("lines"))
     # Distinct requests by opening time; values of every request row (copies multiply).
     requests = pairs.groupBy("merchant_id", "return_id", "initiated_at").agg(
-        F.sum("value").alias("value"), F.count("value").alias("values"))
+        F.sum("value").alias("value"), F.sum("values").alias("values"))
     opened = _family(requests, "initiated_at", lo, hi, rc=F.lit(1), rv=F.col("value"),
                      nrv=F.col("values"))
     status = F.col("review_status")

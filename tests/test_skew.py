@@ -155,7 +155,7 @@ def test_salted_lookup_equals_a_plain_left_join(spark):
         got = salted_lookup(f, lk, ["k"], buckets=buckets)
         assert got.columns == ["fid", "k", "d", "name", "score"]
         assert sorted(tuple(r) for r in got.collect()) == plain
-    # Two-column keys, NULL in either column.
+    # Two-column keys, with NULLs in the first column.
     lk2 = spark.createDataFrame([(k, d, k * 10 + d) for k in range(40) for d in (0, 1)],
                                 "k bigint, d int, v bigint")
     plain2 = sorted(tuple(r) for r in f.join(lk2, ["k", "d"], "left").select("fid", "k", "d", "v").collect())

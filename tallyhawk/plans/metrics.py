@@ -119,15 +119,35 @@ def order_line_counts(purchase: DataFrame, cart_item: DataFrame, period: Period,
     with one row per order on each side, so neither a hot merchant nor an
     order with a very large share of all lines lands in one task.
     """
-    orders = restrict(purchase, merchants).where(F.col("merchant_id").isNotNull())
-    flags = orders.groupBy(F.col("order_id").alias("purchase_order"), "merchant_id").agg(
-        *[F.bool_or(period.predicate(w, "timestamp")).alias(f"__in_{w}")
-          for w in WINDOW_ORDER if w != "global"])
-    dated = order_line_totals(restrict(cart_item, merchants)).join(
-        flags, ["purchase_order", "merchant_id"], "inner")
+    return count_lines_by_window(order_line_totals(restrict(cart_item, merchants)),
+                                 order_window_flags(restrict(purchase, merchants), period))
+
+
+FLAG_WINDOWS = [w for w in WINDOW_ORDER if w != "global"]
+
+
+def order_window_flags(purchase: DataFrame, period: Period) -> DataFrame:
+    """Per order and non-null merchant, ``in_<window>``: any copy dated in the window.
+
+    Columns ``purchase_order, merchant_id, in_7d, in_wow, in_now``; a flag is
+    NULL when no copy has a time.
+    """
+    return purchase.where(F.col("merchant_id").isNotNull()).groupBy(
+        F.col("order_id").alias("purchase_order"), "merchant_id").agg(
+        *[F.bool_or(period.predicate(w, "timestamp")).alias(f"in_{w}") for w in FLAG_WINDOWS])
+
+
+def count_lines_by_window(order_lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per-merchant order-line counts from per-order line counts and window flags.
+
+    ``order_lines`` holds ``purchase_order, merchant_id, lines``; ``flags``
+    comes from :func:`order_window_flags`.  Both have one row per order, so
+    the join cannot skew.
+    """
+    dated = order_lines.join(flags, ["purchase_order", "merchant_id"], "inner")
     counts = []
     for w in WINDOW_ORDER:
-        lines = F.col("lines") if w == "global" else F.when(F.col(f"__in_{w}"), F.col("lines"))
+        lines = F.col("lines") if w == "global" else F.when(F.col(f"in_{w}"), F.col("lines"))
         counts.append(F.coalesce(F.sum(lines), F.lit(0)).cast("bigint").alias(f"order_line_count_{w}"))
     return dated.groupBy("merchant_id").agg(*counts)
 

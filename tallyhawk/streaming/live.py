@@ -14,9 +14,12 @@ What each job keeps as state:
 * return metrics: per request, the number of request copies, the request's
   fields, its number of detail lines and their value -- so pairs can be
   counted whichever side arrives first, with one state row per request;
-* order lines: a stream-stream join of cart items and orders (both sides
-  kept, since either may arrive any time later), whose new pairs update a
-  per-line table of window flags;
+* order lines: two changelogs instead of a stream-stream join -- the
+  distinct ``(order, merchant, id)`` keys of cart items, and per-order window
+  flags of purchases -- joined by the batch plan when the snapshot is read
+  (lines counted per order, one row per order on each side), so either side
+  may arrive any time later and an order with very many lines is spread by
+  id rather than held in one state partition;
 * deduplication and quarantine: Spark's streaming de-duplication state of the
   ids (or id and reason) seen, written through the exactly-once file sink.
 
@@ -31,7 +34,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhawk.functions.windows import WINDOW_ORDER, Period
+from tallyhawk.functions.windows import Period
+from tallyhawk.operators.lines import order_line_totals
 from tallyhawk.operators.windowed import COUNT, SUM, Measure, windowed_metrics
 from tallyhawk.plans import metrics, quality
 from tallyhawk.plans.incremental import return_state_store
@@ -154,48 +158,55 @@ def return_metrics(spark: SparkSession, base_dir: str, period: Period, root: str
     return return_metrics_from_totals(sink.current(), period)
 
 
-def _line_flags(pairs: DataFrame, period: Period) -> DataFrame:
-    flags = [F.bool_or(period.predicate(w, "timestamp")).alias(f"in_{w}")
-             for w in WINDOW_ORDER if w != "global"]
-    return pairs.groupBy("merchant_id", "purchase_order", "id").agg(*flags)
+LINE_KEYS = ["purchase_order", "merchant_id", "id"]
+ORDER_KEYS = ["purchase_order", "merchant_id"]
 
 
-def _merge_line_flags(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("merchant_id", "purchase_order", "id").agg(
-        *[F.bool_or(f"in_{w}").alias(f"in_{w}") for w in WINDOW_ORDER if w != "global"])
+def _distinct_lines(parts: DataFrame) -> DataFrame:
+    return parts.select(*LINE_KEYS).distinct()
 
 
-def _order_lines_query(spark, base_dir, period, root, name="line_flags"):
-    orders = stream_table(spark, base_dir, "purchase").where(F.col("merchant_id").isNotNull()).select(
-        F.col("order_id").alias("o_order"), F.col("merchant_id").alias("o_merchant"), "timestamp")
-    items = stream_table(spark, base_dir, "cart_item").where(F.col("merchant_id").isNotNull()).select(
-        "id", "purchase_order", "merchant_id")
-    pairs = items.join(orders, (F.col("purchase_order") == F.col("o_order"))
-                       & (F.col("merchant_id") == F.col("o_merchant")), "inner").select(
-        "id", "purchase_order", "merchant_id", "timestamp")
-    store = ChangelogTable(spark, f"{root}/{name}", merge=_merge_line_flags)
-    empty = spark.createDataFrame([], "merchant_id bigint, purchase_order bigint, id bigint, "
+def _merge_order_flags(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*ORDER_KEYS).agg(
+        *[F.bool_or(f"in_{w}").alias(f"in_{w}") for w in metrics.FLAG_WINDOWS])
+
+
+def _line_keys_query(spark, base_dir, root, name="line_keys"):
+    items = stream_table(spark, base_dir, "cart_item").where(
+        F.col("merchant_id").isNotNull() & F.col("purchase_order").isNotNull()).select(*LINE_KEYS)
+    store = ChangelogTable(spark, f"{root}/{name}", merge=_distinct_lines)
+    empty = spark.createDataFrame([], "purchase_order bigint, merchant_id bigint, id bigint")
+    sink = ChangelogSink(store, empty, prepare=lambda batch: batch.distinct())
+    return sink, start_upsert(items, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}",
+                              output_mode="append")
+
+
+def _order_flags_query(spark, base_dir, period, root, name="order_flags"):
+    orders = stream_table(spark, base_dir, "purchase")
+    store = ChangelogTable(spark, f"{root}/{name}", merge=_merge_order_flags)
+    empty = spark.createDataFrame([], "purchase_order bigint, merchant_id bigint, "
                                       "in_7d boolean, in_wow boolean, in_now boolean")
-    sink = ChangelogSink(store, empty, prepare=lambda batch: _line_flags(batch, period))
-    return sink, start_upsert(pairs, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}",
+    sink = ChangelogSink(store, empty,
+                         prepare=lambda batch: metrics.order_window_flags(batch, period))
+    return sink, start_upsert(orders, sink, f"{root}/_checkpoints/{name}", f"{name}_{id(sink)}",
                               output_mode="append")
 
 
-def order_line_counts_from_flags(flags: DataFrame) -> DataFrame:
-    """Per-merchant distinct order lines from the per-line window flags."""
-    counts = [F.count_if(f"in_{w}").alias(f"order_line_count_{w}") if w != "global"
-              else F.count(F.lit(1)).alias("order_line_count_global") for w in WINDOW_ORDER]
-    return flags.groupBy("merchant_id").agg(*counts)
+def order_line_counts_from_state(line_keys: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per-merchant distinct order lines from the stored line keys and order flags."""
+    return metrics.count_lines_by_window(order_line_totals(line_keys), flags)
 
 
 def fleet_snapshot(spark: SparkSession, base_dir: str, merchant: DataFrame, period: Period,
                    root: str) -> DataFrame:
     """The fleet snapshot maintained from the four fact streams."""
     orders_sink, q1 = _order_metrics_query(spark, base_dir, period, root)
-    lines_sink, q2 = _order_lines_query(spark, base_dir, period, root)
-    returns_sink, q3 = _request_totals_query(spark, base_dir, root)
-    run_until_caught_up(q1, q2, q3)
+    keys_sink, q2 = _line_keys_query(spark, base_dir, root)
+    flags_sink, q3 = _order_flags_query(spark, base_dir, period, root)
+    returns_sink, q4 = _request_totals_query(spark, base_dir, root)
+    run_until_caught_up(q1, q2, q3, q4)
     rows = metrics.combine_rollups(orders_sink.current(),
-                                   order_line_counts_from_flags(lines_sink.current()),
+                                   order_line_counts_from_state(keys_sink.current(),
+                                                                flags_sink.current()),
                                    return_metrics_from_totals(returns_sink.current(), period))
     return metrics.with_merchant_name(rows, merchant).select(*metrics.SNAPSHOT_COLUMNS)

@@ -20,8 +20,10 @@ What each job keeps as state:
   (lines counted per order, one row per order on each side), so either side
   may arrive any time later and an order with very many lines is spread by
   id rather than held in one state partition;
-* deduplication and quarantine: Spark's streaming de-duplication state of the
-  ids (or id and reason) seen, written through the exactly-once file sink.
+* cart-item deduplication: a changelog with one row per id, each micro-batch
+  folded map-side before it is appended;
+* quarantine: Spark's streaming de-duplication state of the (order, reason)
+  pairs seen, written through the exactly-once file sink.
 
 Late rows have no cut-off: the jobs promise that however late a row arrives
 it is counted, so no watermark drops state.  The state therefore grows with
@@ -78,12 +80,31 @@ def hourly_orders(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     return sink.current()
 
 
+def one_row_per_key(parts: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the smallest of its rows, so the choice is the same on every run.
+
+    A grouped ``min`` combines map-side, so a copy group holding a large share
+    of a micro-batch is folded before the shuffle, which streaming
+    ``dropDuplicates`` does not do.
+    """
+    others = [c for c in parts.columns if c not in (key, "__seq")]
+    return parts.groupBy(key).agg(F.min(F.struct(*others)).alias("__row")).select(
+        key, *[F.col(f"__row.{c}").alias(c) for c in others])
+
+
 def cart_item_dedup(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Each cart-item id passed on once, whenever its copies arrive."""
-    first = stream_table(spark, base_dir, "cart_item").dropDuplicates(["id"])
-    run_until_caught_up(start_file_sink(first, f"{root}/lines", f"{root}/_checkpoints/lines",
-                                        f"cart_dedup_{id(first)}"))
-    return spark.read.parquet(f"{root}/lines")
+    """Each cart-item id kept once, whenever its copies arrive.
+
+    Every micro-batch is folded to one row per id and appended to a changelog
+    whose merge keeps one row per id across batches.
+    """
+    items = stream_table(spark, base_dir, "cart_item")
+    store = ChangelogTable(spark, f"{root}/lines", merge=lambda parts: one_row_per_key(parts, "id"))
+    sink = ChangelogSink(store, empty_like(spark, items),
+                         prepare=lambda batch: one_row_per_key(batch, "id"))
+    run_until_caught_up(start_upsert(items, sink, f"{root}/_checkpoints/lines",
+                                     f"cart_dedup_{id(sink)}", output_mode="append"))
+    return sink.current().select(*items.columns)
 
 
 def purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int, root: str) -> DataFrame:

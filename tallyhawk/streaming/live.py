@@ -22,8 +22,9 @@ What each job keeps as state:
   id rather than held in one state partition;
 * cart-item deduplication: a changelog with one row per id, each micro-batch
   folded map-side before it is appended;
-* quarantine: Spark's streaming de-duplication state of the (order, reason)
-  pairs seen, written through the exactly-once file sink.
+* quarantine: clean rows through the exactly-once file sink, and the
+  distinct (order, reason) failures as a changelog, folded map-side per
+  micro-batch.
 
 Late rows have no cut-off: the jobs promise that however late a row arrives
 it is counted, so no watermark drops state.  The state therefore grows with
@@ -113,12 +114,16 @@ def purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int, root: st
                                    quality.purchase_checks(as_of))
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")
     failures = flagged.where(F.size("reasons") > 0).select(
-        "order_id", F.explode("reasons").alias("reason")).dropDuplicates(["order_id", "reason"])
+        "order_id", F.explode("reasons").alias("reason"))
+    # Distinct (order, reason) pairs: each micro-batch is folded map-side, then merged.
+    store = ChangelogTable(spark, f"{root}/quarantine",
+                           merge=lambda parts: parts.select("order_id", "reason").distinct())
+    sink = ChangelogSink(store, empty_like(spark, failures), prepare=lambda batch: batch.distinct())
     run_until_caught_up(
         start_file_sink(clean, f"{root}/clean", f"{root}/_checkpoints/clean", f"clean_{id(clean)}"),
-        start_file_sink(failures, f"{root}/quarantine", f"{root}/_checkpoints/quarantine",
-                        f"quarantine_{id(failures)}"))
-    return spark.read.parquet(f"{root}/quarantine")
+        start_upsert(failures, sink, f"{root}/_checkpoints/quarantine",
+                     f"quarantine_{id(sink)}", output_mode="append"))
+    return sink.current()
 
 
 def return_state(spark: SparkSession, base_dir: str, return_request: DataFrame, root: str) -> DataFrame:

@@ -97,8 +97,12 @@ def test_replayed_request_copies_count_every_pair(spark):
         details, "return_id bigint, amount string, quantity int").selectExpr(
         "return_id", "cast(amount as decimal(18,2)) as amount", "quantity")
     with no_broadcast(spark):
-        got = {r["merchant_id"]: r for r in
-               metrics.return_metrics(return_request, return_details, Period(T)).collect()}
+        df = metrics.return_metrics(return_request, return_details, Period(T))
+        got = {r["merchant_id"]: r for r in df.collect()}
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    # Copies are folded by their own aggregation on every request column before the join.
+    assert re.search(r"hashpartitioning\(return_id#\d+L, merchant_id#\d+L, initiated_at#\d+L, "
+                     r"updated_at#\d+L, review_status#\d+", plan)
 
     want = {}
     for rid, m, init, upd, status in requests:

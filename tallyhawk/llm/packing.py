@@ -19,6 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tallyhawk.llm.text_tables import read
 
 SEPARATOR = 0               # the id that ends every document
 BUFFER_TOKENS = 1 << 20
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 800_000
 _SEQUENCE_BITS = 36         # sequence ids of one task stay below 2^36
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -88,6 +89,12 @@ class WordTokenizer:
                 for text, words in zip(texts, split)]
 
 
+@lru_cache(maxsize=1)
+def _shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so later tasks find the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 class Packer:
     """Places examples in sequences; keeps one open sequence between buffers.
 
@@ -176,7 +183,7 @@ class Packer:
 
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer_path: str, limits: Limits) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(tokenizer_path)
+    tokenizer = _shared_tokenizer(tokenizer_path)
     packer = Packer(limits, TaskContext.get().partitionId() << _SEQUENCE_BITS)
     open_pieces: list[tuple] = []       # of the sequence that is still being filled
     ids: dict[int, tuple] = {}          # row number -> (doc_id, token ids)

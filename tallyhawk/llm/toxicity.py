@@ -128,7 +128,7 @@ class _Sample:
         word = _word_logits(model[0], self.words)
         return np.array([word[self.windows[r]].sum() for r in rows]) / WINDOW + model[1]
 
-    def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 150, rate: float = 0.5,
+    def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 120, rate: float = 0.5,
               batch: int = 1024) -> tuple[np.ndarray, float]:
         """Joint training; gives the logit difference of each n-gram bucket and the bias."""
         rng = np.random.default_rng(0)

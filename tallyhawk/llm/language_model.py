@@ -10,7 +10,7 @@ from all counts.
 N-gram tables grow with the corpus and are never sent to every task or to the
 driver.  Texts are encoded in chunks of about ``CHUNK_TOKENS`` tokens.  A chunk sends
 its distinct n-grams, packed into sorted arrays, to the tasks that count them, and
-gets back only those totals that differ from its own counts.  The driver sees a
+gets back, in the same order, how much the corpus adds to its own counts.  The driver sees a
 histogram of fixed resolution for the maximisation, and totals.
 """
 
@@ -144,9 +144,9 @@ def _sent(parts: int):
 
 
 def _counted(table: pa.Table) -> pa.Table:
-    """Totals over all chunks; each chunk gets those that differ from its own counts.
+    """Adds up the counts of all chunks; each chunk gets what the others add to its own.
 
-    A row with a NULL chunk holds the number of distinct training words.
+    The amounts stand in the order of the keys that the chunk sent.  A row with a NULL chunk holds the number of distinct training words.
     """
     out = []
     for is_pair in (False, True):
@@ -161,8 +161,7 @@ def _counted(table: pa.Table) -> pa.Table:
         for r, k, c in zip(rows, keys, counts):
             total = totals[at[start:start + len(k)]]
             start += len(k)
-            changed = total != c
-            out.append((r["part"], r["chunk"], is_pair, _pack(k[changed]), _pack(total[changed])))
+            out.append((r["part"], r["chunk"], is_pair, b"", _pack(total - c)))
         if not is_pair:
             out.append((rows[0]["part"], None, False, b"", int((totals > 0).sum()).to_bytes(8, "little")))
     return _count_rows(out)
@@ -176,14 +175,11 @@ def _with_totals(left: pa.Table, right: pa.Table) -> pa.Table:
     out = []
     for row in _rows(left):
         chunk = _Chunk(row)
-        pairs, at, pair_counts = chunk.pairs()
-        order = np.argsort(chunk.words)
-        for r in _rows(right):
-            keys, totals = _unpack(r["keys"], np.uint64), _unpack(r["counts"], np.int64)
-            if r["pairs"]:
-                pair_counts[np.searchsorted(pairs, keys)] = totals
-            else:
-                chunk.word_counts[order[np.searchsorted(chunk.words, keys, sorter=order)]] = totals
+        _, at, pair_counts = chunk.pairs()
+        added = sorted(_rows(right), key=lambda r: r["part"])
+        pair_counts += np.concatenate([_unpack(r["counts"], np.int64) for r in added if r["pairs"]])
+        chunk.word_counts[np.argsort(chunk.words)] += np.concatenate(
+            [_unpack(r["counts"], np.int64) for r in added if not r["pairs"]])
         out.append((row["doc_ids"], row["learned"], row["sizes"], row["tokens"], chunk.word_counts.astype(np.int64).tobytes(),
                     _pack(pair_counts[at].astype(np.uint64))))
     kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.binary()]

@@ -15,7 +15,6 @@ need no padding.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -50,43 +49,47 @@ class Limits:
 class WordTokenizer:
     """Token ids of whole texts, with the ids of each word computed once.
 
-    Byte-level BPE never joins text across a single space between two
-    characters that are not white space, so such texts are encoded word by word,
-    each with its leading space, and words are remembered.  Other texts go through
-    the tokenizer whole.
+    Byte-level BPE never joins text across a single space between two characters
+    that are not white space.  Texts are therefore split at their spaces, every
+    word is encoded with its leading space, and words are remembered.  A text
+    with a space beside other white space goes through the tokenizer whole.
     """
 
-    _WHOLE = re.compile(r"\s\s|^\s|\s$")
-
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._ids: dict[str, bytes | None] = {}     # None for a piece that is no word of its own
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encodes new words as one text and cuts its ids where the words begin."""
+        words = [w for w in pieces if w and not w[0].isspace() and not w[-1].isspace()]
+        self._ids.update(dict.fromkeys(set(pieces).difference(words)))
+        if words:
+            found = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
+            starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.offsets))
+            begins = np.cumsum([0] + [len(w) + 1 for w in words])
+            cuts = (np.searchsorted(starts, begins) * 4).tolist()
+            ids = np.array(found.ids, "<u4").tobytes()
+            self._ids.update((w, ids[i:j]) for w, i, j in zip(words, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit arrays."""
         if len(self._ids) > _CACHE_ENTRIES:
             self._ids.clear()
-        split: list[list[str] | None] = []
-        new: dict[str, None] = {}
-        for text in texts:
-            if self._WHOLE.search(text):
-                split.append(None)
-                continue
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else None
-            split.append(words)
-            if words:
-                new.update(dict.fromkeys(w for w in words if w not in self._ids))
-        missing = list(new)
-        self._ids.update(zip(missing, self._encode(missing)))
-        found = self._ids
-        return [np.frombuffer(b"".join([found[w] for w in words]) if words is not None else self._encode([text])[0], "<u4")
-                for text, words in zip(texts, split)]
+        split = [text.split(" ") for text in texts]
+        self._learn(list(set().union(*(words[1:] for words in split)).difference(self._ids)))
+        out = []
+        for text, words in zip(texts, split):
+            ids = [self._ids[w] for w in words[1:]]
+            if None in ids or words[0][-1:].isspace() or not words[0]:
+                out.append(self._whole(text))
+            else:
+                out.append(self._whole(words[0]) + b"".join(ids))
+        return [np.frombuffer(x, "<u4") for x in out]
 
 
 @lru_cache(maxsize=1)

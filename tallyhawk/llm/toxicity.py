@@ -119,13 +119,14 @@ class _Sample:
                 self.windows.append(ids[at:at + WINDOW][~repeated[at:at + WINDOW]])
                 owner.append(i)
         self.owner = np.array(owner, int)
-        self.words = list(number)
-        self.slots, word = subwords(self.words) if number else (np.zeros(0, int), np.zeros(0, int))
-        self.sizes = np.bincount(word, minlength=len(number))
+        words = list(number)
+        parts = [subwords(words[at:at + 20_000]) for at in range(0, len(words), 20_000)]
+        self.slots = np.concatenate([slots.astype(np.int32) for slots, _ in parts] or [np.zeros(0, np.int32)])
+        self.sizes = np.concatenate([np.bincount(word) for _, word in parts] or [np.zeros(0, int)])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
     def logits(self, model: tuple[np.ndarray, float], rows: np.ndarray) -> np.ndarray:
-        word = _word_logits(model[0], self.words)
+        word = np.add.reduceat(model[0][self.slots], self.starts) / self.sizes
         return np.array([word[self.windows[r]].sum() for r in rows]) / WINDOW + model[1]
 
     def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 120, rate: float = 0.5,
@@ -234,9 +235,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            if len(known) > 500_000:
+            if len(known) > 300_000:
                 known.clear()
-            scores = model.text_scores(batch.column(kept.index("text")).to_pylist(), known)
+            texts = batch.column(kept.index("text"))
+            scores = np.concatenate([model.text_scores(texts.slice(at, 256).to_pylist(), known) for at in range(0, len(texts), 256)]
+                                    or [np.zeros(0)])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*kept, "toxicity"])
 
     return docs.select(*kept).mapInArrow(scored, schema)

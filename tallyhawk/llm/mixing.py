@@ -98,13 +98,16 @@ def _place(docs: DataFrame, block_words: int) -> DataFrame:
         .drop("__name", "__slice", "__offset")
 
 
-def _draws(placed: DataFrame) -> DataFrame:
+def _draws(placed: DataFrame, block_words: int) -> DataFrame:
     """All draws: ``__sid, __block, shard, position`` (the order within the shard)."""
+    # The rows to come are many more than those that are shuffled here, so their number sets the tasks.
+    words = placed.agg(F.sum("size")).first()[0] or 0
+    tasks = 1 + words // (block_words * 8 * _CHUNK)
     sources = placed.groupBy("__sid").agg(F.first("__blocks").alias("__blocks"), F.first("__draws").alias("__draws"))
     shards = F.ceil(F.sum("__draws").over(Window.partitionBy()) / F.lit(SHARD_BLOCKS))
     chunks = sources.withColumn("__shards", shards).where(F.col("__draws") > 0).withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(__draws - 1) div {_CHUNK}")))) \
-        .repartition("__sid", "__chunk")
+        .repartition(tasks, "__sid", "__chunk")
     first = F.col("__chunk") * F.lit(_CHUNK)
     draws = chunks.withColumn("__i", F.explode(F.sequence(
         first, F.least(first + F.lit(_CHUNK), F.col("__draws")) - F.lit(1))))
@@ -131,7 +134,7 @@ def mixture(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     Reading a shard by ``position, doc_id`` gives its blocks in their order.
     """
     placed = _place(docs, block_words)
-    return _draws(placed).join(_pieces(placed, block_words), ["__sid", "__block"]).select(
+    return _draws(placed, block_words).join(_pieces(placed, block_words), ["__sid", "__block"]).select(
         "shard", "position", "doc_id", "source", "__text", "size", "first_word", "words")
 
 
@@ -144,7 +147,7 @@ def mixed_amounts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     a NULL id are documents of their own; other columns are ignored.
     """
     placed = _place(docs, block_words)
-    times = _draws(placed).groupBy("__sid", "__block").agg(F.count(F.lit(1)).alias("__times"))
+    times = _draws(placed, block_words).groupBy("__sid", "__block").agg(F.count(F.lit(1)).alias("__times"))
     row = ["doc_id", "source", "size", "source_size", "target", "__sid", "__start"]
     taken = _pieces(placed, block_words).join(times, ["__sid", "__block"], "left").groupBy(*row).agg(
         F.sum(F.col("words") * F.coalesce(F.col("__times"), F.lit(0))).alias("taken"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import inspect
 import sys
 
 from tallyhawk import jobs
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     run.add_argument("--master", default=None,
                      help="Spark master, e.g. local[8] (default: as spark-submit sets it)")
+    run.add_argument("--out-dir", help="folder of a job that writes its own outputs; give the same one to resume or replace")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
 
@@ -49,7 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(kv.split("=", 1) for kv in args.conf)
     spark = build_session(args.master, **conf)
     set_default_as_of(resolve_as_of(spark, args.as_of))
-    result = table[args.job](spark, args.base_dir)
+    options = {}
+    if args.out_dir:
+        if "out_dir" not in inspect.signature(table[args.job]).parameters:
+            parser.error(f"job {args.job!r} has no output folder of its own; use --out")
+        options["out_dir"] = args.out_dir
+    result = table[args.job](spark, args.base_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     if args.show:

@@ -16,9 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhawk.session import checkpoint_root
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+def _stored(tagged: DataFrame) -> DataFrame:
+    """The sorted rows with their partition numbers, written once.
+
+    A sort that runs twice can be cut into partitions differently each time, and
+    offsets of one run do not fit the rows of another.
+    """
+    checkpoint_root(tagged.sparkSession)
+    return tagged.checkpoint()
+
+
 def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based rank of each row in ``order_by`` order.
 
@@ -30,6 +42,7 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str = "
         F.spark_partition_id().alias("__part"),
         F.monotonically_increasing_id().alias("__row"),
     )
+    tagged = _stored(tagged)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__rows"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__rows").over(before), F.lit(0))
@@ -50,7 +63,7 @@ def with_running_total(df: DataFrame, order_by: Sequence[Column | str], weight:
     equal sort keys always fall in the same range partition but their
     relative order is arbitrary, so sort on unique keys for exact results.
     """
-    tagged = df.orderBy(*order_by).withColumn("__part", F.spark_partition_id())
+    tagged = _stored(df.orderBy(*order_by).withColumn("__part", F.spark_partition_id()))
     upto = Window.partitionBy("__part").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("__local", F.sum(weight).over(upto))

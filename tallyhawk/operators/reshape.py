@@ -1,9 +1,7 @@
 """Wide-to-long reshaping of windowed metric columns.
 
-Columns named ``<metric>_<window>`` are grouped into metric families by their
-window suffix, in first-seen order; columns without a window suffix are not
-metrics.  Each family becomes one row per input row, with one value column per
-window (NULL where the family lacks that window).  This is a narrow
+A wide row has one column ``<metric>_<window>`` for each metric and window.  It
+becomes one row per metric with one value column per window.  This is a narrow
 transformation -- ``inline`` over an array of structs -- so it never shuffles.
 """
 
@@ -17,32 +15,14 @@ from pyspark.sql import functions as F
 from tallyhawk.functions.windows import REPORT_ORDER
 
 
-def metric_families(columns: Sequence[str], windows: Sequence[str] = REPORT_ORDER) -> dict[str, dict[str, str]]:
-    """``{metric: {window: column}}`` in first-seen order of the metrics."""
-    families: dict[str, dict[str, str]] = {}
-    for col in columns:
-        for w in windows:
-            suffix = f"_{w}"
-            if col.endswith(suffix):
-                families.setdefault(col[: -len(suffix)], {})[w] = col
-                break
-    return families
-
-
-def unpivot_windows(df: DataFrame, ids: Sequence[str], windows: Sequence[str] = REPORT_ORDER,
-                    value_type: str = "double") -> DataFrame:
-    """One row per input row and metric family.
+def unpivot_windows(df: DataFrame, ids: Sequence[str], metrics: Sequence[str],
+                    windows: Sequence[str] = REPORT_ORDER, value_type: str = "double") -> DataFrame:
+    """One row per input row and metric, in the order of ``metrics``.
 
     Output: ``ids``, ``metric_position`` (1-based, int), ``metric`` and
     ``v_<window>`` for each window, values cast to ``value_type``.
     """
-    families = metric_families([c for c in df.columns if c not in ids], windows)
-    structs = []
-    for pos, (metric, cols) in enumerate(families.items(), start=1):
-        values = [
-            (F.col(cols[w]) if w in cols else F.lit(None)).cast(value_type).alias(f"v_{w}")
-            for w in windows
-        ]
-        structs.append(F.struct(F.lit(pos).alias("metric_position"), F.lit(metric).alias("metric"),
-                                *values))
-    return df.select(*ids, F.inline(F.array(*structs)))
+    rows = [F.struct(F.lit(place).alias("metric_position"), F.lit(metric).alias("metric"),
+                     *[F.col(f"{metric}_{w}").cast(value_type).alias(f"v_{w}") for w in windows])
+            for place, metric in enumerate(metrics, start=1)]
+    return df.select(*ids, F.inline(F.array(*rows)))

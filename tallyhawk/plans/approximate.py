@@ -48,7 +48,7 @@ def approx_distinct_counts(purchase: DataFrame, cart_item: DataFrame, return_req
         *_approx_windows(period, "order_line_count", "timestamp", "id"))
     requests = return_request.where(F.col("merchant_id").isNotNull()).select(
         "return_id", "merchant_id", "initiated_at")
-    with_lines = requests.join(return_details.select("return_id"), "return_id", "left_semi")
+    with_lines = requests.join(return_details.select("return_id").distinct(), "return_id", "left_semi")
     returns = with_lines.groupBy("merchant_id").agg(
         *_approx_windows(period, "return_count", "initiated_at", "return_id"))
     return lines.join(returns, "merchant_id", "left")

@@ -169,7 +169,7 @@ def return_metrics(return_request: DataFrame, return_details: DataFrame, period:
     rr = rr.where(F.col("merchant_id").isNotNull())
     rd = return_details
     if merchants is not None:
-        rd = rd.join(rr.select("return_id"), "return_id", "left_semi")
+        rd = rd.join(rr.select("return_id").distinct(), "return_id", "left_semi")
     requests = rr.groupBy(*rr.columns).agg(F.count(F.lit(1)).alias("copies"))
     joined = requests.join(return_detail_totals(rd), "return_id", "inner").select(
         "return_id", "merchant_id", "initiated_at", "updated_at", "review_status",

@@ -101,7 +101,7 @@ def cross_merchant_cart_items(purchase: DataFrame, cart_item: DataFrame) -> Data
 
 def orphan_cart_items(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
     """Cart items pointing to an order missing from ``purchase``."""
-    orders = purchase.select(F.col("order_id").alias("purchase_order"))
+    orders = purchase.select(F.col("order_id").alias("purchase_order")).distinct()
     return cart_item.select("id", "purchase_order", "merchant_id") \
         .join(orders, "purchase_order", "left_anti") \
         .select("id", "purchase_order", "merchant_id").dropDuplicates(["id"])
@@ -114,7 +114,7 @@ def orphan_return_details(return_details: DataFrame, return_request: DataFrame,
     Lines are folded per request first (map-side combined), so the anti-join
     carries one row per request id.
     """
-    known = return_request.select("return_id").unionByName(return_updates.select("return_id"))
+    known = return_request.select("return_id").unionByName(return_updates.select("return_id")).distinct()
     folded = return_details.groupBy("return_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum((F.col("amount") * F.col("quantity")).cast(MONEY_SUM)).alias("value"),
@@ -126,7 +126,7 @@ def orphan_return_details(return_details: DataFrame, return_request: DataFrame,
 def returns_without_details(return_request: DataFrame, return_details: DataFrame) -> DataFrame:
     """Return requests that have no detail line."""
     return return_request.select("return_id", "merchant_id", "initiated_at", "review_status") \
-        .join(return_details.select("return_id"), "return_id", "left_anti") \
+        .join(return_details.select("return_id").distinct(), "return_id", "left_anti") \
         .dropDuplicates(["return_id"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhawk.functions import formatting as fmt
 from tallyhawk.operators.reshape import unpivot_windows
-from tallyhawk.plans.metrics import METRIC_COLUMNS
+from tallyhawk.plans.metrics import METRICS, METRIC_COLUMNS
 
 LONG_COLUMNS = ["metric_position", "metric", "v_now", "v_7d", "v_wow", "v_global"]
 REPORT_COLUMNS = ["heading", "metric_position", "label", "last_24_hours", "last_7_days",
@@ -23,7 +23,7 @@ REPORT_COLUMNS = ["heading", "metric_position", "label", "last_24_hours", "last_
 def metrics_long(snapshot: DataFrame, ids: tuple[str, ...] = ("merchant_id",)) -> DataFrame:
     """The snapshot as one row per merchant and metric with four doubles."""
     wide = snapshot.select(*ids, *METRIC_COLUMNS)
-    return unpivot_windows(wide, list(ids)).select(*ids, *LONG_COLUMNS)
+    return unpivot_windows(wide, list(ids), METRICS).select(*ids, *LONG_COLUMNS)
 
 
 def wow_deltas(long: DataFrame) -> DataFrame:
@@ -88,7 +88,6 @@ def wow_alerts(long: DataFrame, share: float = ALERT_SHARE, min_count: float = A
 
 
 # The printed report's title and the column headings of its metric table.
-REPORT_TITLE = "Live Monitoring Report"
 PAGE_HEADINGS = ["Metric", "Last 24 hours", "Last 7 Days", "WoW - Last 24 hrs", "Lifetime"]
 _PAGE_CELLS = ["label", "last_24_hours", "last_7_days", "wow_delta", "lifetime"]
 

@@ -86,7 +86,7 @@ def extract_freshness(return_request: DataFrame, return_updates: DataFrame) -> D
         .alias("max_lag_hours"),
     )
     first_seen = return_updates.groupBy("return_id").agg(F.min("extracted_at").alias("extracted_at"))
-    new = first_seen.join(return_request.select("return_id"), "return_id", "left_anti") \
+    new = first_seen.join(return_request.select("return_id").distinct(), "return_id", "left_anti") \
         .groupBy("extracted_at").agg(F.count(F.lit(1)).alias("new_requests"))
     return per_extract.join(new, "extracted_at", "left").select(
         "extracted_at", "rows", "requests",

@@ -1,12 +1,14 @@
 """The scheduled monitoring run.
 
-One run reads the evaluation time once, parses the watch list (logging the
+One run reads the evaluation time once, parses the watch list (keeping the
 tokens it rejects), builds the watch-list snapshot and materialises it once in
 the shared checkpoint folder, so the CSV, the report and the missing-merchant
 list all derive from the same rows without recomputing them.  Every output is
 written in overwrite mode to a name fixed by the run date: a run that stops
 part way and is started again replaces each partial output and leaves exactly
-one complete copy.  An empty snapshot writes nothing.
+one complete copy.  An empty snapshot writes no
+CSV and no report.  Rejected tokens and merchants without data are always written
+in full, as tables of their own.
 """
 
 from __future__ import annotations
@@ -25,9 +27,6 @@ from tallyhawk.sources.watchlist import parse_watchlist, rejected_tokens
 
 log = logging.getLogger(__name__)
 
-# How many rejected watch-list tokens and missing merchants a run log names.
-LOGGED_EXAMPLES = 50
-
 
 @dataclass(frozen=True)
 class RunOutputs:
@@ -39,31 +38,35 @@ class RunOutputs:
     missing_path: str | None
 
 
+def _report(rows: DataFrame, path: str, what: str) -> None:
+    """Write every row to ``path`` and log how many there are and where."""
+    rows.write.mode("overwrite").parquet(path)
+    found = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    if found:
+        log.warning("%d %s; see %s", found, what, path)
+
+
 def daily_monitoring_run(watch_lines: DataFrame, purchase: DataFrame, cart_item: DataFrame,
                          return_request: DataFrame, return_details: DataFrame,
                          merchant: DataFrame, as_of: int, out_dir: str) -> RunOutputs:
     """Build the watch-list snapshot at ``as_of`` and write the run's outputs."""
     period = Period(as_of)
     day = utc_date(as_of).isoformat()
-    rejected = rejected_tokens(watch_lines)
-    for row in rejected.limit(LOGGED_EXAMPLES).collect():
-        log.warning("watch list line %s: %r is not a merchant id", row["line_no"], row["token"])
+    _report(rejected_tokens(watch_lines), f"{out_dir.rstrip('/')}/rejected_tokens_{day}",
+            "watch-list tokens are not merchant ids")
 
     watchlist = parse_watchlist(watch_lines).checkpoint(eager=True)
     snapshot = watch.merchant_snapshot(watchlist, purchase, cart_item, return_request,
                                        return_details, merchant, period).checkpoint(eager=True)
-    missing = watch.missing_merchants(watchlist, snapshot)
-    for row in missing.limit(LOGGED_EXAMPLES).collect():
-        log.warning("no data for watched merchant %s (position %s)", row["merchant_id"], row["position"])
+    missing_path = f"{out_dir.rstrip('/')}/missing_merchants_{day}"
+    _report(watch.missing_merchants(watchlist, snapshot), missing_path, "watched merchants have no data")
 
     if snapshot.isEmpty():
-        log.warning("snapshot for %s is empty; nothing written", day)
-        return RunOutputs(snapshot, None, None, None)
+        log.warning("snapshot for %s is empty; no CSV or report written", day)
+        return RunOutputs(snapshot, None, None, missing_path)
 
     csv_path = write_snapshot_csv(snapshot, out_dir, as_of)
     report_path = f"{out_dir.rstrip('/')}/merchant_report_{day}"
     report.merchant_report(snapshot).write.mode("overwrite").parquet(report_path)
-    missing_path = f"{out_dir.rstrip('/')}/missing_merchants_{day}"
-    missing.write.mode("overwrite").parquet(missing_path)
     return RunOutputs(snapshot.select("position", *SNAPSHOT_COLUMNS), csv_path, report_path,
                       missing_path)

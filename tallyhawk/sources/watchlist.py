@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tallyhawk.operators.ordinal import with_position
 from tallyhawk.schemas import WATCHLIST
 
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
-_ID_TOKEN = r"^[0-9]+$"
+_EDGE_BLANKS = r"\A[ \t]+|[ \t]+\z"
+_ID_TOKEN = r"\A[0-9]+\z"
 
 
 def watch_tokens(watch_lines: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def test_monitoring_run_outputs(spark, sf_dir, tmp_path):
     snap = jobs.daily_monitoring_run(spark, sf_dir, out_dir=out)
     names = sorted(os.listdir(out))
     assert names == ["daily_merchant_metrics_2025-12-01.csv", "merchant_report_2025-12-01",
-                     "missing_merchants_2025-12-01"]
+                     "missing_merchants_2025-12-01", "rejected_tokens_2025-12-01"]
     report = spark.read.parquet(os.path.join(out, "merchant_report_2025-12-01"))
     report_rows = report.count()
     assert report_rows == 10 * snap.count()

@@ -61,27 +61,27 @@ def fleet_report(snapshot: DataFrame) -> DataFrame:
 
 # Defaults of the week-over-week alert rule.
 ALERT_SHARE = 0.5           # relative move that raises an alert
-ALERT_MIN_COUNT = 10.0      # smallest week-ago count worth alerting on
-ALERT_MIN_VALUE = 100.0     # smallest week-ago value worth alerting on
+ALERT_MIN_COUNT = 10.0      # smallest count, on either day, worth alerting on
+ALERT_MIN_VALUE = 100.0     # smallest value, on either day, worth alerting on
 
 
 def wow_alerts(long: DataFrame, share: float = ALERT_SHARE, min_count: float = ALERT_MIN_COUNT,
                min_value: float = ALERT_MIN_VALUE) -> DataFrame:
     """Count and value metrics whose last 24 hours moved sharply week over week.
 
-    A metric alerts when its week-ago value is at least ``min_count`` (counts)
-    or ``min_value`` (values) and ``|now - wow| >= share * wow``.  Rates are
+    A metric alerts when the larger of its two values is at least ``min_count``
+    (counts) or ``min_value`` (values) and ``|now - wow| > share * wow``, so a
+    merchant that rises from nothing alerts too; NULL counts as 0.  Rates are
     left out: they are ratios of metrics that alert on their own.  Output:
     ``merchant_id, metric_position, metric, v_now, v_wow, relative_change``
-    (``(now - wow) / wow``, negative for a drop) and ``direction``.
+    (``(now - wow) / wow``, negative for a drop, NULL from 0) and ``direction``.
     """
     metric = F.col("metric")
     floor = F.when(fmt.is_count(metric), F.lit(min_count)) \
         .when(metric.contains("value"), F.lit(min_value))
-    now, wow = F.coalesce(F.col("v_now"), F.lit(0.0)), F.col("v_wow")
-    change = (now - wow) / wow
-    return long.where(floor.isNotNull() & wow.isNotNull() & (wow >= floor)
-                      & (F.abs(now - wow) >= F.lit(share) * wow)).select(
+    now, wow = F.coalesce(F.col("v_now"), F.lit(0.0)), F.coalesce(F.col("v_wow"), F.lit(0.0))
+    change = F.try_divide(now - wow, wow)
+    return long.where((F.greatest(now, wow) >= floor) & (F.abs(now - wow) > F.lit(share) * wow)).select(
         "merchant_id", "metric_position", "metric", "v_now", "v_wow",
         change.alias("relative_change"),
         F.when(now > wow, F.lit("up")).otherwise(F.lit("down")).alias("direction"))

@@ -11,7 +11,7 @@ labels:
 * guest checkout (no customer);
 * the merchant's and the customer's review rate and order count over labels
   from days strictly before the order's UTC day (training rows) or over the
-  whole training period (scored rows), smoothed toward the overall rate;
+  whole training period (scored rows), smoothed toward a fixed rate;
 * the amount against the merchant's earlier mean amount.
 
 History is aggregated per merchant (or customer) and UTC day first, then
@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import DAY_MS, Period
@@ -33,12 +33,16 @@ from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.plans.quality import VALID_DECISIONS
 
-# Weight, in orders, of the overall review rate when smoothing a history rate.
+# A history rate is smoothed as if this many orders with this review rate came before it.
+# The rate is fixed: one measured on the training orders would tell early ones of later labels.
 PRIOR_ORDERS = 20.0
+PRIOR_RATE = 0.1
 # Tasks a single merchant's or customer's scored orders are spread over in the history
 # lookups; customers are many, so their lookup is copied fewer times.
 MERCHANT_BUCKETS = 32
 CUSTOMER_BUCKETS = 8
+# The same for one day of a merchant's or customer's training orders.
+DAY_BUCKETS = 4
 
 FEATURES = ["log_amount", "amount_missing", "guest", "merchant_rate", "merchant_orders",
             "customer_rate", "customer_orders", "amount_vs_merchant"]
@@ -66,7 +70,7 @@ def _history(train: DataFrame, key: str, prefix: str) -> tuple[DataFrame, DataFr
     return by_day, whole
 
 
-def _features(df: DataFrame, base_rate: Column) -> DataFrame:
+def _features(df: DataFrame) -> DataFrame:
     amount = F.col("amount").cast("double")
     m_mean = F.when(F.col("m_na") > 0, F.col("m_a") / F.col("m_na"))
     return df.select(
@@ -75,10 +79,10 @@ def _features(df: DataFrame, base_rate: Column) -> DataFrame:
         .alias("log_amount"),
         amount.isNull().cast("double").alias("amount_missing"),
         F.col("customer_id").isNull().cast("double").alias("guest"),
-        ((F.coalesce("m_r", F.lit(0.0)) + base_rate * F.lit(PRIOR_ORDERS))
+        ((F.coalesce("m_r", F.lit(0.0)) + F.lit(PRIOR_RATE * PRIOR_ORDERS))
          / (F.coalesce("m_n", F.lit(0.0)) + F.lit(PRIOR_ORDERS))).alias("merchant_rate"),
         F.log1p(F.coalesce("m_n", F.lit(0.0))).alias("merchant_orders"),
-        ((F.coalesce("c_r", F.lit(0.0)) + base_rate * F.lit(PRIOR_ORDERS))
+        ((F.coalesce("c_r", F.lit(0.0)) + F.lit(PRIOR_RATE * PRIOR_ORDERS))
          / (F.coalesce("c_n", F.lit(0.0)) + F.lit(PRIOR_ORDERS))).alias("customer_rate"),
         F.log1p(F.coalesce("c_n", F.lit(0.0))).alias("customer_orders"),
         F.coalesce(F.log1p(F.greatest(amount, F.lit(0.0))) - F.log1p(F.greatest(m_mean, F.lit(0.0))),
@@ -86,29 +90,31 @@ def _features(df: DataFrame, base_rate: Column) -> DataFrame:
     )
 
 
+def training_features(train: DataFrame) -> DataFrame:
+    """Features of the training orders, each from labels of earlier days only."""
+    m_day, _ = _history(train, "merchant_id", "m")
+    c_day, _ = _history(train, "customer_id", "c")
+    return _features(salted_lookup(
+        salted_lookup(train, m_day, ["merchant_id", "day"], buckets=DAY_BUCKETS),
+        c_day, ["customer_id", "day"], buckets=DAY_BUCKETS))
+
+
 def review_scores(purchase: DataFrame, period: Period) -> DataFrame:
     """``order_id, review_score`` for the labelled orders of the last seven days."""
     orders = labelled_orders(purchase)
     train = orders.where(F.col("timestamp") < F.lit(period.ts_min))
     scored = orders.where((F.col("timestamp") >= F.lit(period.ts_min)) & (F.col("timestamp") < F.lit(period.as_of)))
-    base_rate = train.select(F.avg("label")).scalar()
-
-    m_day, m_all = _history(train, "merchant_id", "m")
-    c_day, c_all = _history(train, "customer_id", "c")
-    # Day-grain history spreads over days already; whole-period history is one row per
-    # merchant or customer, so those lookups are salted against a very active key.
-    train_rows = _features(
-        salted_lookup(salted_lookup(train, m_day, ["merchant_id", "day"], buckets=1),
-                      c_day, ["customer_id", "day"], buckets=1), base_rate)
+    _, m_all = _history(train, "merchant_id", "m")
+    _, c_all = _history(train, "customer_id", "c")
     score_rows = _features(
         salted_lookup(salted_lookup(scored, m_all, ["merchant_id"], buckets=MERCHANT_BUCKETS),
-                      c_all, ["customer_id"], buckets=CUSTOMER_BUCKETS), base_rate)
+                      c_all, ["customer_id"], buckets=CUSTOMER_BUCKETS))
 
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3),
     ])
-    model = pipeline.fit(train_rows)
+    model = pipeline.fit(training_features(train))
     return model.transform(score_rows).select(
         "order_id", vector_to_array("probability")[1].alias("review_score"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhawk import jobs
 from tallyhawk.functions.windows import Period
-from tallyhawk.plans.model import labelled_orders
+from tallyhawk.plans.model import labelled_orders, training_features
 from tallyhawk.sources.tables import Tables
+from tests.compare import spark_rows
 from tests.conftest import AS_OF
 
 
@@ -44,3 +45,12 @@ def test_held_out_quality(spark, data_root):
     auc_base = BinaryClassificationEvaluator(rawPredictionCol="merchant_rate",
                                              labelCol="label").evaluate(baseline)
     assert auc >= 0.66 and auc >= auc_base + 0.04, (auc, auc_base)
+
+
+def test_later_labels_do_not_reach_earlier_features(spark, odd_dir):
+    orders = labelled_orders(Tables(spark, odd_dir).purchase)
+    cut = orders.agg(F.median("day").cast("int")).first()[0]
+    flipped = orders.withColumn("label", F.when(F.col("day") > cut, 1 - F.col("label")).otherwise(F.col("label")))
+    early = orders.where(F.col("day") <= cut).select("order_id")
+    before, after = (training_features(o).join(early, "order_id", "left_semi") for o in (orders, flipped))
+    assert spark_rows(before) == spark_rows(after)

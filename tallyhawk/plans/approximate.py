@@ -1,7 +1,7 @@
 """Approximate counts and quantiles for dashboards.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``).  Both are
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which stay as small
+as the few values of a small merchant, and quantiles use Greenwald-Khanna summaries (``percentile_approx``).  Both are
 ordinary aggregate functions with mergeable partial states, so every window of
 every merchant is computed in one grouped pass with map-side combining, no row
 copies and memory per group bounded by the sketch size rather than the data.
@@ -16,8 +16,8 @@ from tallyhawk.functions.windows import WINDOW_ORDER, Period
 from tallyhawk.operators.lines import distinct_order_lines
 from tallyhawk.schemas import MONEY
 
-# Relative standard deviation of the distinct-count sketches: about 1%.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketches' size: a relative standard deviation of about 1%.
+SKETCH_SIZE = 13
 # Rank accuracy of the quantile summaries: 1/10000 of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,7 +27,7 @@ def _approx_windows(period: Period, name: str, time: str, value: str) -> list[Co
     for w in WINDOW_ORDER:
         pred = period.predicate(w, time)
         v = F.col(value) if pred is None else F.when(pred, F.col(value))
-        out.append(F.approx_count_distinct(v, DISTINCT_RSD).cast("bigint").alias(f"{name}_{w}"))
+        out.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, SKETCH_SIZE)).cast("bigint").alias(f"{name}_{w}"))
     return out
 
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhawk import schemas
 from tallyhawk.functions.windows import Period
@@ -25,9 +27,12 @@ from tallyhawk.settings import resolve_as_of
 from tallyhawk.sources.extract import land_tables
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from tallyhawk.sources.state_store import AppendOnlyTable
-from tallyhawk.sources.tables import Tables, conform, table_path
+from tallyhawk.sources.tables import JdbcSource, Tables, conform, read_table, table_path
 from tallyhawk.sources.watchlist import parse_watchlist
 
+# Most files that one date of a table partitioned by date is written to.
+FILES_PER_DATE = 8
+
 
 def _setup(spark: SparkSession, base_dir: str, as_of: int | None) -> tuple[Tables, Period]:
     return Tables(spark, base_dir), Period(resolve_as_of(spark, as_of))
@@ -180,11 +185,8 @@ def merchant_report_pages(spark: SparkSession, base_dir: str, as_of: int | None
 
 # --- data quality and de-duplication -------------------------------------
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str, **partition) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition.get("by"):
-        writer = writer.partitionBy(partition["by"])
-    writer.parquet(path)
+def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -306,12 +308,32 @@ def daily_merchant_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifetime_metrics_incremental(spark: SparkSession, base_dir: str, first_day: str = "2025-09-01",
                                  last_day: str = "2025-11-30", out_dir: str | None = None) -> DataFrame:
-    """Running lifetime order totals after each day; one partition per day."""
+    """Running lifetime order totals after each day; one partition per day.
+
+    If ``out_dir`` already holds the state at the start of ``first_day``, the
+    later days are built on it and only their partitions are replaced.
+    """
     t = Tables(spark, base_dir)
     out = out_dir or run_folder(spark, "lifetime_metrics")
-    states = series.lifetime_states(t.purchase, _date(first_day), _date(last_day))
-    return _write_read(spark, states, out, by="as_of_date").select(
-        "as_of_date", "merchant_id", "order_count", "order_value", "review_count")
+    states = series.lifetime_states(t.purchase, _date(first_day), _date(last_day),
+                                    _stored_state(spark, out, _date(first_day)))
+    return _write_dates(spark, states, out)
+
+
+def _stored_state(spark: SparkSession, path: str, day: dt.date) -> DataFrame | None:
+    try:
+        state = spark.read.parquet(path).where(F.col("as_of_date") == F.lit(day))
+    except AnalysisException:   # nothing written yet
+        return None
+    return None if state.isEmpty() else state
+
+
+def _write_dates(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the partitions of the dates in ``df``, a few files each; return the whole table."""
+    slot = F.pmod(F.xxhash64("merchant_id"), F.lit(FILES_PER_DATE))
+    df.repartition("as_of_date", slot).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def _date(text: str) -> dt.date:
@@ -383,11 +405,16 @@ def snapshot_csv_export(spark: SparkSession, base_dir: str, as_of: int | None =
     return read_snapshot_csv(spark, path, schema)
 
 
-def source_extract(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the five source tables as Parquet folders; return their row counts."""
-    t = Tables(spark, base_dir)
+def source_extract(spark: SparkSession, base_dir: str | None = None, out_dir: str | None = None,
+                   database: JdbcSource | None = None) -> DataFrame:
+    """Land the five source tables as Parquet folders; return their row counts.
+
+    Tables come from ``database`` if given, else from the files in ``base_dir``.
+    """
     out = out_dir or run_folder(spark, "source_extract")
-    return land_tables(spark, lambda name: getattr(t, name), out)
+    if database is not None:
+        return land_tables(spark, lambda name: database.read(spark, name), out)
+    return land_tables(spark, lambda name: read_table(spark, base_dir, name), out)
 
 
 def daily_monitoring_run(spark: SparkSession, base_dir: str, as_of: int | None = None,
@@ -413,9 +440,7 @@ def snapshot_backfill(spark: SparkSession, base_dir: str, first_date: str = "202
     slices = backfill.snapshot_backfill(t.purchase, t.cart_item, t.return_request,
                                         t.return_details, t.merchant, _date(first_date),
                                         _date(last_date))
-    slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("as_of_date").parquet(out)
-    return spark.read.parquet(out).select(*slices.columns)
+    return _write_dates(spark, slices, out)
 
 
 # --- incremental state -----------------------------------------------------
@@ -429,12 +454,13 @@ def return_request_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def purchase_incremental_load(spark: SparkSession, base_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Insert each landed purchase file, as one batch, into the de-duplicated order table."""
+    """Insert the purchase files not loaded yet, as one batch, into the de-duplicated order table."""
     store = AppendOnlyTable(spark, out_dir or run_folder(spark, "orders"), schemas.PURCHASE)
     path = table_path(base_dir, "purchase")
-    for batch_file in sorted(spark.read.parquet(path).inputFiles()):
-        incremental.insert_new_orders(store, conform(spark.read.parquet(batch_file), schemas.PURCHASE),
-                                      batch_file)
+    files = store.missing(sorted(spark.read.schema(schemas.PURCHASE).parquet(path).inputFiles()))
+    if files:
+        arrived = conform(spark.read.schema(schemas.PURCHASE).parquet(*files), schemas.PURCHASE)
+        incremental.insert_new_rows(store, arrived, "order_id", files)
     return store.read()
 
 

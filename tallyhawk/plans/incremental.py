@@ -7,13 +7,16 @@ restart resumes at the first batch missing from the store's log.
   in extract order, into a changelog store: applying an extract writes only
   the extract, and the winning-version merge is folded in when the state is
   read or compacted.
-* The order table inserts each order id once.  The ids of a batch that are
-  already stored are found by a semi-join of the store against the batch
-  (again a broadcast when the batch is small), never by shuffling the store.
+* Tables with one row per key insert each key once.  The keys of a batch that
+  are already stored are found by a semi-join of the store against the batch
+  (a broadcast when the batch is small), so a small batch never shuffles the
+  store.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,10 @@ from tallyhawk.plans.returns import (
 from tallyhawk.sources.state_store import AppendOnlyTable, ChangelogTable, ordered_batches
 
 
+# Name of the extract formed by rows without an extract time.
+NO_EXTRACT_TIME = -1
+
+
 def return_state_store(spark, root: str, compact_every: int = 20) -> ChangelogTable:
     """The stored return-request state: winning versions, merged by ``return_id``."""
     return ChangelogTable(spark, root, merge=winning_versions, compact_every=compact_every)
@@ -38,20 +45,38 @@ def upsert_return_state(store: ChangelogTable, return_request: DataFrame,
     order-insensitive, so re-applying a batch or resuming after a stop gives
     the same state.  The store is compacted at the end.  Returns the current
     state: one row per ``return_id``.
+
+    Extracts are named by their time in epoch microseconds, which no time zone
+    can make ambiguous; rows without an extract time form one extract, the first.
+    The new extracts are split by name once, under ``<root>/incoming``, so that
+    each batch reads its own rows only.
     """
     if "base" not in store.applied():
         store.append(winning_versions(base_versions(return_request)), "base")
-    for extracted_at in ordered_batches(return_updates, "extracted_at"):
-        batch = extract_versions(return_updates.where(F.col("extracted_at") == F.lit(extracted_at)))
-        store.append(batch, extracted_at.isoformat())
+    named = extract_versions(return_updates).withColumn(
+        "extract", F.coalesce(F.unix_micros("extracted_at"), F.lit(NO_EXTRACT_TIME)))
+    applied = store.applied()
+    new = [e for e in ordered_batches(named, "extract") if str(e) not in applied]
+    if new:
+        incoming = f"{store.root}/incoming/{uuid.uuid4().hex}"
+        named.where(F.col("extract").isin(new)).repartitionByRange("extract", "return_id") \
+            .write.partitionBy("extract").parquet(incoming)
+        for extract in new:
+            store.append(store.spark.read.parquet(f"{incoming}/extract={extract}"), str(extract))
     store.compact()
     return store.read().select(*STATE_COLUMNS)
 
 
-def insert_new_orders(store: AppendOnlyTable, batch: DataFrame, key: str) -> None:
-    """Insert the batch's orders whose ``order_id`` is not stored yet."""
-    if key in store.applied():
+def insert_new_rows(store: AppendOnlyTable, rows: DataFrame, key: str, batches: list[str]) -> None:
+    """Insert one row for each value of ``key`` that is not stored yet (NULL is a value).
+
+    ``batches`` names what ``rows`` holds; nothing happens if all of it was
+    inserted before.  A run that stopped after writing rows and before logging
+    them may insert the batch again: its stored keys are then skipped.
+    """
+    if not store.missing(batches):
         return
-    rows = batch.dropDuplicates(["order_id"])
-    stored = store.read().select("order_id").join(rows.select("order_id"), "order_id", "left_semi")
-    store.append(rows.join(stored, "order_id", "left_anti"), key)
+    one_each = rows.dropDuplicates([key])
+    same = F.col(key).eqNullSafe(F.col("__stored"))
+    stored = store.read().select(F.col(key).alias("__stored")).join(one_each.select(key), same, "left_semi")
+    store.append(one_each.join(stored, same, "left_anti"), batches)

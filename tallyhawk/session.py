@@ -22,7 +22,7 @@ def build_session(master: str | None = "local[*]", app_name: str = "tallyhawk",
 
     UTC session time zone, AQE with partition coalescing and skew-join
     splitting (also where the split costs an extra shuffle after the join),
-    and the Spark UI off.  ``master=None`` leaves the master to
+    streaming state on local disk, and the Spark UI off.  ``master=None`` leaves the master to
     ``spark-submit``.  (Results never depend on the session time zone; it
     only sets how timestamps print.)
     """
@@ -36,6 +36,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "tallyhawk",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions is not None:

@@ -28,12 +28,15 @@ class AppendOnlyTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def applied(self) -> set[str]:
+    def missing(self, batches: list[str]) -> list[str]:
+        """Those of ``batches`` that were not appended yet; only these names leave the log."""
         try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
         except AnalysisException:
-            return set()
-        return {r["batch"] for r in rows}
+            return list(batches)
+        rows = log.where(F.col("batch").isin(list(batches))).select("batch").distinct().collect()
+        done = {r["batch"] for r in rows}
+        return [b for b in batches if b not in done]
 
     def read(self) -> DataFrame:
         try:
@@ -41,20 +44,20 @@ class AppendOnlyTable:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
 
-    def append(self, df: DataFrame, batch: str) -> None:
+    def append(self, df: DataFrame, batches: list[str]) -> None:
         df.write.mode("append").parquet(f"{self.root}/data")
-        self.spark.createDataFrame([(0, batch)], _LOG_SCHEMA).coalesce(1) \
+        self.spark.createDataFrame([(0, b) for b in batches], _LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_log")
 
 
 def ordered_batches(df: DataFrame, column: str) -> list:
     """Distinct values of ``column`` in ascending order: one per batch.
 
-    The number of batches (daily extracts, landed files) is small and bounded
-    by the schedule, not by the data, so it is brought to the driver to order
-    the loop over batches.
+    The number of batches (daily extracts) is small and bounded by the
+    schedule, not by the data, so it is brought to the driver to order the
+    loop over batches.
     """
-    return [r[0] for r in df.select(column).distinct().orderBy(F.col(column)).collect()]
+    return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
 class ChangelogTable:

@@ -60,7 +60,9 @@ class JdbcSource:
     """A relational database reached over JDBC.
 
     ``partitioning`` maps a table name to ``(column, lower, upper, partitions)``
-    so that Spark splits the read into range queries, one per task.
+    so that Spark splits the read into range queries, one per task.  Every table
+    but the small merchant directory needs one: without it a single task would
+    read the whole table.
     """
 
     url: str
@@ -76,6 +78,8 @@ class JdbcSource:
             column, lower, upper, parts = spec
             df = spark.read.jdbc(self.url, name, column=column, lowerBound=lower,
                                  upperBound=upper, numPartitions=parts, properties=props)
-        else:
+        elif name == "merchant":
             df = spark.read.jdbc(self.url, name, properties=props)
+        else:
+            raise ValueError(f"partitioning names no range to split {name} by")
         return conform(df, schema)

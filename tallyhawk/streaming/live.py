@@ -20,16 +20,17 @@ What each job keeps as state:
   (lines counted per order, one row per order on each side), so either side
   may arrive any time later and an order with very many lines is spread by
   id rather than held in one state partition;
-* cart-item deduplication: a changelog with one row per id, each micro-batch
-  folded map-side before it is appended;
+* cart-item deduplication: the written lines themselves; a micro-batch adds
+  only lines whose id is not among them;
 * quarantine: clean rows through the exactly-once file sink, and the
   distinct (order, reason) failures as a changelog, folded map-side per
   micro-batch.
 
 Late rows have no cut-off: the jobs promise that however late a row arrives
 it is counted, so no watermark drops state.  The state therefore grows with
-the number of distinct keys, which the state store keeps on local disk and
-in checkpoints, not in executor memory.
+the number of distinct keys.  Keep Spark's part of it on local disk instead
+of the executors' heap with the RocksDB state store, which
+:func:`tallyhawk.session.build_session` sets.
 """
 
 from __future__ import annotations
@@ -41,10 +42,10 @@ from tallyhawk.functions.windows import Period
 from tallyhawk.operators.lines import order_line_totals
 from tallyhawk.operators.windowed import COUNT, SUM, Measure, windowed_metrics
 from tallyhawk.plans import metrics, quality
-from tallyhawk.plans.incremental import return_state_store
+from tallyhawk.plans.incremental import insert_new_rows, return_state_store
 from tallyhawk.plans.returns import STATE_COLUMNS, base_versions, extract_versions, winning_versions
-from tallyhawk.schemas import MONEY_SUM
-from tallyhawk.sources.state_store import ChangelogTable, latest_by_key
+from tallyhawk.schemas import CART_ITEM, MONEY_SUM
+from tallyhawk.sources.state_store import AppendOnlyTable, ChangelogTable, latest_by_key
 from tallyhawk.streaming.common import (
     ChangelogSink, empty_like, hour_start, run_until_caught_up, start_file_sink, start_upsert,
     stream_table,
@@ -81,31 +82,23 @@ def hourly_orders(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
     return sink.current()
 
 
-def one_row_per_key(parts: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``: the smallest of its rows, so the choice is the same on every run.
+def cart_item_dedup(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Each cart-item id written once, whenever its copies arrive.
 
-    A grouped ``min`` combines map-side, so a copy group holding a large share
-    of a micro-batch is folded before the shuffle, which streaming
-    ``dropDuplicates`` does not do.
+    Every micro-batch is folded to one row per id, and only ids that no earlier
+    batch wrote are appended to ``<root>/lines/data``.
     """
-    others = [c for c in parts.columns if c not in (key, "__seq")]
-    return parts.groupBy(key).agg(F.min(F.struct(*others)).alias("__row")).select(
-        key, *[F.col(f"__row.{c}").alias(c) for c in others])
-
+    def lines(session: SparkSession) -> AppendOnlyTable:
+        return AppendOnlyTable(session, f"{root}/lines", CART_ITEM)
 
-def cart_item_dedup(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
-    """Each cart-item id kept once, whenever its copies arrive.
+    def insert(batch: DataFrame, epoch_id: int) -> None:
+        # A micro-batch can only be joined to tables read in its own session.
+        insert_new_rows(lines(batch.sparkSession), batch, "id", [f"epoch:{epoch_id}"])
 
-    Every micro-batch is folded to one row per id and appended to a changelog
-    whose merge keeps one row per id across batches.
-    """
-    items = stream_table(spark, base_dir, "cart_item")
-    store = ChangelogTable(spark, f"{root}/lines", merge=lambda parts: one_row_per_key(parts, "id"))
-    sink = ChangelogSink(store, empty_like(spark, items),
-                         prepare=lambda batch: one_row_per_key(batch, "id"))
-    run_until_caught_up(start_upsert(items, sink, f"{root}/_checkpoints/lines",
-                                     f"cart_dedup_{id(sink)}", output_mode="append"))
-    return sink.current().select(*items.columns)
+    run_until_caught_up(start_upsert(stream_table(spark, base_dir, "cart_item"), insert,
+                                     f"{root}/_checkpoints/lines", f"cart_dedup_{id(insert)}",
+                                     output_mode="append"))
+    return lines(spark).read()
 
 
 def purchase_quarantine(spark: SparkSession, base_dir: str, as_of: int, root: str) -> DataFrame:

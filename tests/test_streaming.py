@@ -78,3 +78,11 @@ def test_resume_after_stop(spark, sf_dir, tmp_path, name, sql, job):
     _land(files, base, upto=3, static=static)
     resumed = job(spark, base, out_dir=root)
     assert_matches_reference(resumed, base, sql, AS_OF)
+
+
+def test_a_late_copy_of_a_cart_item_is_not_written_again(spark, tmp_path):
+    items = spark.range(10).selectExpr("id", "id AS purchase_order", "1L AS merchant_id")
+    for _ in range(2):
+        items.coalesce(1).write.mode("append").parquet(str(tmp_path / "cart_item.parquet"))
+        jobs.streaming_cart_item_dedup(spark, str(tmp_path), out_dir=str(tmp_path / "job"))
+    assert spark_rows(spark.read.parquet(str(tmp_path / "job/lines/data"))) == spark_rows(items)

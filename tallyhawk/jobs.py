@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk import schemas
-from tallyhawk.functions.windows import Period
+from tallyhawk.functions.windows import DAY_MS, Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, backfill, incremental, metrics, model, quality, rankings, report, returns, runs,
-    series, watch,
+    approximate, backfill, customers, expectation, incremental, metrics, model, quality, rankings,
+    report, returns, runs, series, watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.streaming import live
@@ -270,6 +270,13 @@ def return_request_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return returns.return_request_latest(t.return_request, t.return_updates)
 
 
+def return_request_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return every version of every return request with its time span."""
+    t = Tables(spark, base_dir)
+    out = out_dir or run_folder(spark, "return_request_history")
+    return _write_read(spark, returns.return_request_history(t.return_request, t.return_updates), out)
+
+
 def pending_return_backlog(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """Pending return requests per merchant in the current state."""
     t, p = _setup(spark, base_dir, as_of)
@@ -340,6 +347,37 @@ def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+# --- expectation and customers -----------------------------------------------
+
+def order_forecast(spark: SparkSession, base_dir: str, origin: int | None = None,
+                   as_of: int | None = None) -> DataFrame:
+    """Expected orders per merchant on the seven UTC days from the midnight ``origin`` on.
+
+    Without ``origin``, the seven days that end with the evaluation day's midnight, so
+    that they can be compared with what was ordered.
+    """
+    t, p = _setup(spark, base_dir, as_of)
+    if origin is None:
+        origin = (p.as_of // DAY_MS - 7) * DAY_MS
+    return expectation.order_forecast(t.purchase, origin)
+
+
+def merchant_silence(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Merchants whose orders have stopped for longer than their usual pauses."""
+    t, p = _setup(spark, base_dir, as_of)
+    return expectation.merchant_silence(t.purchase, p.as_of)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each merchant's weekly cohorts order again later."""
+    return customers.customer_retention(Tables(spark, base_dir).purchase)
+
+
+def order_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of orders that one customer places in quick succession."""
+    return customers.order_bursts(Tables(spark, base_dir).purchase)
+
+
 # --- rankings ----------------------------------------------------------------
 
 def top_merchants_by_order_value(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ collected or sorted whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import DAY_MS, HOUR_MS, Period
@@ -58,6 +58,22 @@ def return_request_latest(return_request: DataFrame, return_updates: DataFrame)
     return latest_versions(versions(return_request, return_updates))
 
 
+def return_request_history(return_request: DataFrame, return_updates: DataFrame) -> DataFrame:
+    """Every version of every return request with the time span in which it held.
+
+    Versions updated at the same time are reduced to the winning one before the
+    versions of a request are put in order.
+    """
+    best = F.max(F.struct(*[F.col(c) for c in _PRECEDENCE[1:]])).alias("best")
+    kept = versions(return_request, return_updates).groupBy("return_id", "updated_at").agg(best)
+    in_time = Window.partitionBy("return_id").orderBy(F.col("updated_at").asc_nulls_first())
+    following = F.lead(F.struct("updated_at")).over(in_time)
+    return kept.select(
+        "return_id", F.row_number().over(in_time).alias("version"), "best.merchant_id", "best.initiated_at",
+        "best.review_status", F.col("updated_at").alias("valid_from"),
+        following["updated_at"].alias("valid_to"), following.isNull().alias("is_current"))
+
+
 def pending_return_backlog(latest: DataFrame, period: Period) -> DataFrame:
     """Pending requests per merchant, and how many have waited over a week."""
     initiated = F.col("initiated_at")

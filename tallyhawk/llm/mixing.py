@@ -134,7 +134,7 @@ def mixture(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     Reading a shard by ``position, doc_id`` gives its blocks in their order.
     """
     placed = _place(docs, block_words)
-    return _draws(placed, block_words).join(_pieces(placed, block_words), ["__sid", "__block"]).select(
+    return _draws(placed, block_words).hint("merge").join(_pieces(placed, block_words), ["__sid", "__block"]).select(
         "shard", "position", "doc_id", "source", "__text", "size", "first_word", "words")
 
 
@@ -149,7 +149,8 @@ def mixed_amounts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     placed = _place(docs, block_words)
     times = _draws(placed, block_words).groupBy("__sid", "__block").agg(F.count(F.lit(1)).alias("__times"))
     row = ["doc_id", "source", "size", "source_size", "target", "__sid", "__start"]
-    taken = _pieces(placed, block_words).join(times, ["__sid", "__block"], "left").groupBy(*row).agg(
+    # Both sides grow with the corpus, and a narrow one unpacks to many times its shuffled size: no broadcast.
+    taken = _pieces(placed, block_words).join(times.hint("merge"), ["__sid", "__block"], "left").groupBy(*row).agg(
         F.sum(F.col("words") * F.coalesce(F.col("__times"), F.lit(0))).alias("taken"))
     empty = placed.where(F.col("size") == 0).select(*row, F.lit(0).cast("bigint").alias("taken"))
     return taken.unionByName(empty).select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -30,7 +30,7 @@ from tallyhawk.llm.text_tables import read
 
 SEPARATOR = 0               # the id that ends every document
 BUFFER_TOKENS = 1 << 20
-_CACHE_ENTRIES = 800_000
+_CACHE_ENTRIES = 1_200_000   # words remembered by a worker, some 200 bytes each
 _SEQUENCE_BITS = 36         # sequence ids of one task stay below 2^36
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -59,6 +59,10 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        # The vocabulary writes each byte of a token as one character.
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._ids: dict[str, bytes | None] = {}     # None for a piece that is no word of its own
 
     def _whole(self, text: str) -> bytes:
@@ -69,11 +73,13 @@ class WordTokenizer:
         words = [w for w in pieces if w and not w[0].isspace() and not w[-1].isspace()]
         self._ids.update(dict.fromkeys(set(pieces).difference(words)))
         if words:
-            found = self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-            starts = np.fromiter((o[0] for o in found.offsets), np.int64, len(found.offsets))
-            begins = np.cumsum([0] + [len(w) + 1 for w in words])
-            cuts = (np.searchsorted(starts, begins) * 4).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
+            # Without offsets, which cost as much again: the bytes of the tokens tell where words begin.
+            found = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum(self._bytes[ids])
+            word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            cuts = [0] + ((np.searchsorted(ends, word_ends) + 1) * 4).tolist()
+            ids = ids.tobytes()
             self._ids.update((w, ids[i:j]) for w, i, j in zip(words, cuts, cuts[1:]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

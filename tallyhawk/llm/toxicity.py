@@ -19,18 +19,19 @@ n-grams; the scoring tasks get just that number for each n-gram bucket.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.text_tables import fold, read
 
 SAMPLE_TEXTS = 2000         # labelled texts of each class used for training
 SAMPLE_WINDOWS = 200_000    # and windows of each class
+TEXT_WINDOWS = 100, 2000    # of which one text gives a twentieth at most, within these bounds
 WINDOW = 12
 LONGEST_WORD = 64           # longer words are read in pieces of this many characters
 NGRAMS = (3, 4, 5)
@@ -205,6 +206,34 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
+def _shared_out(rows: Iterable[Row], budget: int = SAMPLE_WINDOWS) -> tuple[list[str], list[int]]:
+    """Texts and labels of ``rows`` (``key, text, toxic``), with at most ``budget`` windows of each class.
+
+    The texts of a class give one window each in turn, chosen by ``key``, a hash of the
+    row, until the budget is used up or a text has given its part (``TEXT_WINDOWS``).  So
+    only the longest texts are shortened, none keeps others out or outweighs them, and
+    the order of the rows does not matter.
+    """
+    pools, turns = ([], []), [TEXT_WINDOWS[1]] * 2
+    for n, r in enumerate(rows):
+        words, pool = words_of(r.text), pools[r.toxic]
+        places = np.random.default_rng(r.key % 2 ** 64).permutation(-(-len(words) // WINDOW))
+        for turn, at in enumerate(places[:turns[r.toxic]].tolist()):
+            pool.append((turn, r.key, n, at, " ".join(words[at * WINDOW:(at + 1) * WINDOW])))
+        if len(pool) > budget * 5 // 4:
+            pool.sort()
+            del pool[budget:]
+            turns[r.toxic] = pool[-1][0] + 1
+    texts: dict[tuple, list[str]] = {}
+    for toxic, pool in enumerate(pools):
+        pool = sorted(pool)[:budget]
+        part = max(TEXT_WINDOWS[0], len(pool) // 20)
+        for turn, key, n, _, window in sorted(pool, key=lambda w: w[1:4]):
+            if turn < part:
+                texts.setdefault((toxic, key, n), []).append(window)
+    return [" ".join(windows) for windows in texts.values()], [toxic for toxic, *_ in texts]
+
+
 def train_on(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Trains on up to ``sample_texts`` texts of each class, chosen by a hash of their ids.
 
@@ -214,14 +243,8 @@ def train_on(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXT
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == c).orderBy(order, "doc_id").limit(sample_texts) for c in (0, 1)]
     per_text = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    rows = per_text.select("text", "toxic").toLocalIterator()
-    texts, toxic, left = [], [], [SAMPLE_WINDOWS * WINDOW] * 2
-    for r in rows:
-        left[r.toxic] -= len(words_of(r.text))
-        if left[r.toxic] > 0:
-            texts.append(r.text)
-            toxic.append(r.toxic)
-    return fit(texts, toxic)
+    rows = per_text.select(F.xxhash64("doc_id", "text").alias("key"), "text", "toxic").toLocalIterator()
+    return fit(*_shared_out(rows))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.toxicity import fit, score_texts, subwords, train_on
+from tallyhawk.llm.toxicity import _shared_out, fit, score_texts, subwords, train_on
 
 
 def make_texts(n, seed):
@@ -61,3 +62,25 @@ def test_missing_labels_give_one_score(spark, documents):
     one = train_on(docs, spark.createDataFrame([(1, 0), (2, None), (None, 0)], "doc_id bigint, toxic int"))
     for m in (empty, one):
         assert all(r.toxicity < 0.5 for r in score_texts(docs, m).collect())
+
+
+def test_a_huge_text_keeps_no_other_out(spark, documents):
+    """One text of each class, first in the table, is longer than all that training reads of a class."""
+    rows = make_texts(240, 3)
+    huge = [(-2, "kalo mi tenru " * 810_000, 0), (-1, "kalo grobbexlo tenru " * 810_000, 1)]     # made up like the others
+    docs = documents([(i, t) for i, t, _ in huge + rows], partitions=1)
+    model = train_on(docs, spark.createDataFrame([(i, y) for i, _, y in huge + rows], "doc_id bigint, toxic int"))
+    unseen = make_texts(200, 4)
+    predicted = model.text_scores([t for _, t, _ in unseen], {}) >= 0.7
+    assert np.mean(predicted == np.array([y for *_, y in unseen], bool)) > 0.95
+
+
+def test_long_texts_share_the_budget_in_any_order():
+    rows = [Row(key=i * 7919 - 9000, text=" ".join(f"w{i}x{k}" for k in range(12 * n)), toxic=i % 2)
+            for i, n in enumerate([500, 3, 40, 40, 2, 300, 60, 1])]
+    texts, toxic = _shared_out(rows, budget=50)
+    for c, sizes in enumerate([[2, 16, 16, 16], [1, 3, 23, 23]]):
+        assert sorted(len(t.split()) // 12 for t, y in zip(texts, toxic) if y == c) == sizes
+    assert _shared_out(rows[::-1], budget=50) == (texts, toxic)
+    whole, _ = _shared_out(rows[1:5])
+    assert sorted(whole) == sorted(r.text for r in rows[1:5])

@@ -42,7 +42,7 @@ BLOCK = 512                     # nodes compared with each other in one step
 _PROMISING = 0.6                # estimated similarity, five standard errors below the threshold
 _BATCH_SHINGLES = 500_000
 
-_SIGNED = "doc_id bigint, node bigint, bands array<bigint>, signature binary, shingles binary"
+_SIGNED = "doc_id bigint, text_hash bigint, node bigint, bands array<bigint>, signature binary, shingles binary"
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -139,15 +139,15 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands ^= bands >> np.uint64(29)
         short = (found >> np.uint64(16)).astype(np.uint32)
         return pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()), pa.array([b[0] for b in bags], pa.int64()),
+            *(pa.array(c, pa.int64()) for c in zip(*ids)), pa.array([b[0] for b in bags], pa.int64()),
             pa.array([b.view(np.int64) if n else [] for b, n in zip(bands, sizes)], pa.list_(pa.int64())),
             pa.array([s.tobytes() for s in short], pa.binary()), pa.array([_pack_bag(*b[1:]) for b in bags], pa.binary()),
         ], names=[c.split()[0] for c in _SIGNED.split(", ")])
 
     ids, bags, waiting = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids.append(doc_id)
+        for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
+            ids.append((doc_id, text_hash))
             bags.append(shingles(text, hashes))
             waiting += len(bags[-1][1]) + 100
             if waiting > _BATCH_SHINGLES:
@@ -226,13 +226,19 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     """One row per document: ``doc_id, class_id, class_size, kept``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, and that document is the one
-    ``kept``.  Texts that differ only in white space and letter case are copies,
+    ``kept``; among different texts with that id, or if no text has one, a hash of the
+    text decides.  Texts that differ only in white space and letter case are copies,
     those without words included (NULL counts as empty).  Repeated rows each give a row.
     """
+    return _classes(docs, threshold).drop("text_hash")
+
+
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """The rows of :func:`near_copy_classes` with ``text_hash``, which tells texts with the same id apart."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = run_folder(spark, "near-copies")
-    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_signed, _SIGNED).write.parquet(f"{folder}/signed")
+    docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(_signed, _SIGNED).write.parquet(f"{folder}/signed")
     signed = spark.read.schema(_SIGNED).parquet(f"{folder}/signed")
 
     buckets = signed.select("node", F.posexplode("bands").alias("band", "value")).distinct()
@@ -266,15 +272,22 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    rows = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
-    classes = rows.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return rows.join(classes, "root").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    rows = signed.select("doc_id", "text_hash", "node").join(roots, "node", "left") \
+        .select("doc_id", "text_hash", F.coalesce("root", "node").alias("root"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    classes = rows.groupBy("root").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("class_size"))
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return rows.join(classes, "root").select("doc_id", "text_hash", F.col("first.doc_id").alias("class_id"), "class_size", kept.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near copies; all columns are kept."""
-    dropped = near_copy_classes(docs, threshold).where("NOT kept").select(F.col("doc_id").alias("__gone"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__gone")), "left_anti")
+    """``docs`` with one document of each class of near copies; all columns are kept.
+
+    Documents may lack an id or share one.  Rows equal in id and text count as one document.
+    """
+    dropped = _classes(docs, threshold).where("NOT kept").select(F.col("doc_id").alias("__gone"), F.col("text_hash").alias("__hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("__gone")) & (F.xxhash64("text") == F.col("__hash"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

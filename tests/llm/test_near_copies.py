@@ -91,3 +91,11 @@ def test_drop_keeps_one_of_each(documents):
     got = drop_near_copies(docs)
     assert got.columns == docs.columns and {r.doc_id for r in got.collect()} == {3, 4, None, 9}
     assert near_copy_classes(documents([])).count() == 0
+
+
+def test_drop_tells_texts_without_an_id_or_with_the_same_id_apart(documents):
+    rows = [(1, "a b c d e f g h"), (None, "A b c d e f g h"), (None, "a text of its own"), (None, "x y z"), (None, "X y z"),
+            (7, "one two three"), (7, "One two three"), (7, "nothing like the others"), (2, "p q r s"), (7, "P q r s")]
+    got = sorted((r.doc_id or 0, r.text.lower()) for r in drop_near_copies(documents(rows)).collect())
+    assert got == [(0, "a text of its own"), (0, "x y z"), (1, "a b c d e f g h"), (2, "p q r s"),
+                   (7, "nothing like the others"), (7, "one two three")]

@@ -4,13 +4,13 @@ A word is the average of the embeddings of its character n-grams, so a spelling
 an ending never seen in training still shares most of its vector with known words.
 Texts are read in windows of a few words; a window is the average of its words and
 goes through a linear softmax.  Embeddings and softmax are trained jointly with
-numpy on a bounded sample of labelled texts.  A text is as toxic as its most toxic
+numpy on a bounded sample of labelled texts, by one Spark task.  A text is as toxic as its most toxic
 window, whatever its length, and a last logistic step turns that into a probability.
 
-Labels hold for texts, not windows.  Training therefore repeats: first every window
-takes its text's label, then only those windows of toxic texts stay positive that
-stand out from the windows of clean texts, as judged by a model trained on the
-other half of the texts.
+Labels hold for texts, not windows.  N-grams that surely occur in more toxic texts than
+clean ones therefore point out the windows that make a text toxic.  Training starts from
+this evidence and leaves out the other windows of toxic texts.  The last step is fitted on
+texts that the model it judges did not see.
 
 The two-class softmax depends on one difference of logits, which is linear in the
 n-grams; the scoring tasks get just that number for each n-gram bucket.
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.text_tables import fold, read
@@ -37,6 +37,7 @@ LONGEST_WORD = 64           # longer words are read in pieces of this many chara
 NGRAMS = (3, 4, 5)
 SLOTS = 1 << 17             # n-gram buckets
 DIMENSION = 8
+MARGIN = 2                  # standard errors by which an n-gram's evidence must stand out
 THRESHOLD = 0.7
 
 
@@ -106,52 +107,77 @@ class ToxicityModel:
         return scores
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``counts`` of them, end to end."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 class _Sample:
     """The windows of the training texts, as word numbers, with each word's n-grams."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str]):
         number: dict[str, int] = {}
-        self.windows: list[np.ndarray] = []
-        owner = []
+        ids, sizes, self.first = [np.zeros(0, np.int32)], [np.zeros(0, int)], np.zeros(len(texts) + 1, int)
         for i, text in enumerate(texts):
-            ids = np.array([number.setdefault(w, len(number)) for w in words_of(text)], np.int64)
-            repeated = np.append(False, ids[1:] == ids[:-1]) if len(ids) else np.zeros(0, bool)
-            for at in range(0, len(ids), WINDOW):
-                self.windows.append(ids[at:at + WINDOW][~repeated[at:at + WINDOW]])
-                owner.append(i)
-        self.owner = np.array(owner, int)
+            words = np.array([number.setdefault(w, len(number)) for w in words_of(text)], np.int32)
+            new = np.append(True, words[1:] != words[:-1])[:len(words)]      # a word counts once in a row
+            starts = np.arange(0, len(words), WINDOW)
+            ids.append(words[new])
+            sizes.append(np.add.reduceat(new, starts, dtype=int) if len(words) else np.zeros(0, int))
+            self.first[i + 1] = self.first[i] + len(starts)
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        self.words, self.lengths = np.concatenate(ids), np.concatenate(sizes)
+        self.begins = np.cumsum(self.lengths) - self.lengths
         words = list(number)
         parts = [subwords(words[at:at + 20_000]) for at in range(0, len(words), 20_000)]
         self.slots = np.concatenate([slots.astype(np.int32) for slots, _ in parts] or [np.zeros(0, np.int32)])
         self.sizes = np.concatenate([np.bincount(word) for _, word in parts] or [np.zeros(0, int)])
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def logits(self, model: tuple[np.ndarray, float], rows: np.ndarray) -> np.ndarray:
-        word = np.add.reduceat(model[0][self.slots], self.starts) / self.sizes
-        return np.array([word[self.windows[r]].sum() for r in rows]) / WINDOW + model[1]
-
-    def train(self, rows: np.ndarray, labels: np.ndarray, steps: int = 120, rate: float = 0.5,
+    def evidence(self, texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each n-gram bucket, how surely more toxic texts have it than clean ones; 0 where that isn't sure.
+
+        The difference of the two classes' log odds of having it, less ``MARGIN`` standard errors.
+        """
+        counts = np.full((2, SLOTS), 0.5)
+        for text in np.flatnonzero(texts):
+            rows = np.arange(self.first[text], self.first[text + 1])
+            words = np.unique(self.words[_ranges(self.begins[rows], self.lengths[rows])])
+            counts[labels[text], np.unique(self.slots[_ranges(self.starts[words], self.sizes[words])])] += 1
+        without = np.array([[(texts & (labels == c)).sum() + 1] for c in (0, 1)]) - counts
+        odds = np.log(counts / without)
+        return np.maximum(odds[1] - odds[0] - MARGIN * np.sqrt((1 / counts).sum(axis=0)), 0)
+
+    def logits(self, slot_logits: np.ndarray, bias: float = 0.0) -> np.ndarray:
+        """Logits of all windows."""
+        word = np.add.reduceat(slot_logits[self.slots], self.starts) / self.sizes
+        sums = np.add.reduceat(np.append(word[self.words], 0), self.begins)
+        return np.where(self.lengths > 0, sums, 0) / WINDOW + bias      # a window may only repeat the word before it
+
+    def train(self, rows: np.ndarray, labels: np.ndarray, evidence: np.ndarray, steps: int = 60, rate: float = 3.0,
               batch: int = 1024) -> tuple[np.ndarray, float]:
-        """Joint training; gives the logit difference of each n-gram bucket and the bias."""
+        """Joint training; gives the logit difference of each n-gram bucket and the bias.
+
+        The first dimension starts from the evidence, so the result hardly depends on the random rest.
+        """
         rng = np.random.default_rng(0)
         embedding, softmax, bias = rng.normal(0, 0.1, (SLOTS, DIMENSION)), rng.normal(0, 0.1, (DIMENSION, 2)), np.zeros(2)
+        embedding[:, 0], softmax[0] = 20 * evidence, (-1, 1)
         seen = [np.full_like(x, 1e-6) for x in (embedding, softmax, bias)]
-        classes = [np.flatnonzero(labels == c) for c in (0, 1)]
+        classes = [rows[labels == c] for c in (0, 1)]
+        target = np.repeat([0, 1], batch // 2)
         for _ in range(steps):
             some = np.concatenate([rng.choice(c, batch // 2) for c in classes])        # as many of each class
-            bags = [self.windows[r] for r in rows[some]]
-            words = np.concatenate(bags)
-            bag = np.repeat(np.arange(len(some)), [len(b) for b in bags])
+            words = self.words[_ranges(self.begins[some], self.lengths[some])]
             counts = self.sizes[words]
-            first = np.repeat(self.starts[words] - (np.cumsum(counts) - counts), counts)
-            slots, bag = self.slots[first + np.arange(counts.sum())], np.repeat(bag, counts)
-            part = np.repeat(1.0 / (counts * WINDOW), counts)
-            mean = np.stack([np.bincount(bag, part * embedding[slots, d], len(some)) for d in range(DIMENSION)], 1)
+            bag = np.repeat(np.repeat(np.arange(batch), self.lengths[some]), counts)
+            slots, part = self.slots[_ranges(self.starts[words], counts)], np.repeat(1.0 / (counts * WINDOW), counts)
+            mean = np.stack([np.bincount(bag, part * embedding[slots, d], batch) for d in range(DIMENSION)], 1)
             logits = mean @ softmax + bias
             p = np.exp(logits - logits.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(some)), labels[some]] -= 1
-            p /= len(some)
+            p[np.arange(batch), target] -= 1
+            p /= batch
             back = p @ softmax.T
             slope = np.stack([np.bincount(slots, part * back[bag, d], SLOTS) for d in range(DIMENSION)], 1)
             for x, g, s in zip((embedding, softmax, bias), (slope, mean.T @ p, p.sum(axis=0)), seen):
@@ -161,38 +187,45 @@ class _Sample:
 
 
 def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
-    """Trains on labelled texts; with fewer than two of a class, every text gets the commoner one's score."""
-    labels = np.array(toxic, int)
-    sample = _Sample(texts)
-    windows = labels[sample.owner]
-    half = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels))[sample.owner] % 2     # halves of each class
-    enough = all(((windows == c) & (half == h)).any() for c in (0, 1) for h in (0, 1))
-    if not enough:
-        return ToxicityModel(np.zeros(SLOTS), 0.0, 0.0, 4.0 if labels.sum() * 2 > len(labels) else -4.0)
+    """Trains on labelled texts, in any order.
 
-    def other_half(keep: np.ndarray) -> np.ndarray:
-        """Logits of all windows from a model that did not see their texts."""
-        out = np.zeros(len(windows))
-        for h in (0, 1):
-            learn = np.flatnonzero(keep & (half != h))
-            judge = np.flatnonzero(half == h)
-            out[judge] = sample.logits(sample.train(learn, windows[learn]), judge)
-        return out
+    With fewer than two texts with words in a class, every text gets the commoner one's score.
+    """
+    order = sorted(range(len(texts)), key=lambda i: (toxic[i], texts[i] or ""))
+    labels = np.array([toxic[i] for i in order], int)
+    sample = _Sample([texts[i] or "" for i in order])
+    worded, half = np.diff(sample.first) > 0, np.arange(len(labels)) % 2
+    if not all((worded & (labels == c) & (half == h)).any() for c in (0, 1) for h in (0, 1)):
+        return ToxicityModel(np.zeros(SLOTS), 0.0, 0.0, 4.0 if labels.sum() * 2 > len(labels) else -4.0)
+    windows = labels[sample.owner]
 
     def peaks(scores: np.ndarray) -> np.ndarray:
-        highest = np.full(len(texts), -np.inf)
+        highest = np.full(len(labels), -np.inf)
         np.maximum.at(highest, sample.owner, scores)
         return highest
 
-    keep = np.ones(len(windows), bool)
-    for _ in range(2):
-        scores = other_half(keep)
-        keep = (windows == 0) | (scores > np.quantile(scores[windows == 0], 0.998)) | (scores == peaks(scores)[sample.owner])
-    chosen = np.flatnonzero(keep)
-    slot_logits, bias = sample.train(chosen, windows[chosen])
-    highest = peaks(other_half(keep))
-    worded = np.isfinite(highest)
-    return ToxicityModel(slot_logits.astype(np.float32), bias, *_logistic(highest[worded], labels[worded]))
+    def learn(known: np.ndarray) -> tuple[np.ndarray, float]:
+        """Trains on the texts ``known``, without the windows of toxic texts that look clean.
+
+        Logits are scaled so that the middle clean text peaks at 0 and the middle toxic one at 1,
+        since the last step, fitted on some models, has to suit another.
+        """
+        evidence = sample.evidence(known, labels)
+        scores, inside = sample.logits(evidence), known[sample.owner]
+        clean = inside & (windows == 0)
+        telling = (scores > np.quantile(scores[clean], 0.998)) | (scores == peaks(scores)[sample.owner])
+        rows = np.flatnonzero(clean | (inside & telling))
+        slot_logits, bias = sample.train(rows, windows[rows], evidence)
+        highest = peaks(sample.logits(slot_logits, bias))
+        low, high = (np.median(highest[known & (labels == c)]) for c in (0, 1))
+        scale = max(high - low, 1e-9)
+        return slot_logits / scale, (bias - low) / scale
+
+    unseen = np.zeros(len(labels))          # each text's peak by a model that did not see it
+    for h in (0, 1):
+        unseen[half == h] = peaks(sample.logits(*learn(worded & (half != h))))[half == h]
+    slot_logits, bias = learn(worded)
+    return ToxicityModel(slot_logits.astype(np.float32), bias, *_logistic(unseen[worded], labels[worded]))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -206,45 +239,61 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
-def _shared_out(rows: Iterable[Row], budget: int = SAMPLE_WINDOWS) -> tuple[list[str], list[int]]:
+def _shared_out(rows: Iterable[tuple[int, str, int]], budget: int = SAMPLE_WINDOWS,
+                text_windows: tuple[int, int] = TEXT_WINDOWS) -> tuple[list[str], list[int]]:
     """Texts and labels of ``rows`` (``key, text, toxic``), with at most ``budget`` windows of each class.
 
     The texts of a class give one window each in turn, chosen by ``key``, a hash of the
-    row, until the budget is used up or a text has given its part (``TEXT_WINDOWS``).  So
+    row, until the budget is used up or a text has given its part.  So
     only the longest texts are shortened, none keeps others out or outweighs them, and
     the order of the rows does not matter.
     """
-    pools, turns = ([], []), [TEXT_WINDOWS[1]] * 2
-    for n, r in enumerate(rows):
-        words, pool = words_of(r.text), pools[r.toxic]
-        places = np.random.default_rng(r.key % 2 ** 64).permutation(-(-len(words) // WINDOW))
-        for turn, at in enumerate(places[:turns[r.toxic]].tolist()):
-            pool.append((turn, r.key, n, at, " ".join(words[at * WINDOW:(at + 1) * WINDOW])))
+    pools, turns = ([], []), [text_windows[1]] * 2
+    for n, (key, text, toxic) in enumerate(rows):
+        words, pool = words_of(text), pools[toxic]
+        places = np.random.default_rng(key % 2 ** 64).permutation(-(-len(words) // WINDOW))
+        for turn, at in enumerate(places[:turns[toxic]].tolist()):
+            pool.append((turn, key, n, at, " ".join(words[at * WINDOW:(at + 1) * WINDOW])))
         if len(pool) > budget * 5 // 4:
             pool.sort()
             del pool[budget:]
-            turns[r.toxic] = pool[-1][0] + 1
+            turns[toxic] = pool[-1][0] + 1
     texts: dict[tuple, list[str]] = {}
     for toxic, pool in enumerate(pools):
         pool = sorted(pool)[:budget]
-        part = max(TEXT_WINDOWS[0], len(pool) // 20)
+        part = max(text_windows[0], len(pool) // 20)
         for turn, key, n, _, window in sorted(pool, key=lambda w: w[1:4]):
             if turn < part:
                 texts.setdefault((toxic, key, n), []).append(window)
     return [" ".join(windows) for windows in texts.values()], [toxic for toxic, *_ in texts]
 
 
-def train_on(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
+def train_on(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS, sample_windows: int = SAMPLE_WINDOWS,
+             text_windows: tuple[int, int] = TEXT_WINDOWS) -> ToxicityModel:
     """Trains on up to ``sample_texts`` texts of each class, chosen by a hash of their ids.
 
-    ``labels`` has ``doc_id, toxic``.  Only this sample reaches the driver.
+    ``labels`` has ``doc_id, toxic``.  Training sees at most ``sample_windows`` windows of
+    each class.  Where the texts have more, each gives windows from all its length, a
+    twentieth of the class's at most and within the bounds ``text_windows``.  So a longer
+    text has no more say than the bound, and the sample fits the one task that trains;
+    the driver gets the model alone.  Scoring always reads whole texts.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == c).orderBy(order, "doc_id").limit(sample_texts) for c in (0, 1)]
-    per_text = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    rows = per_text.select(F.xxhash64("doc_id", "text").alias("key"), "text", "toxic").toLocalIterator()
-    return fit(*_shared_out(rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select(
+        F.xxhash64("doc_id", "text").alias("key"), "text", "toxic")
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((r["key"], r["text"], r["toxic"]) for batch in batches
+                for at in range(0, len(batch), 64) for r in batch.slice(at, 64).to_pylist())
+        model = fit(*_shared_out(rows, sample_windows, text_windows))
+        yield pa.RecordBatch.from_pylist([dict(vars(model), slot_logits=model.slot_logits.astype(np.float32).tobytes())])
+
+    found = sample.repartition(1).mapInArrow(trained, "slot_logits binary, bias double, slope double, offset double").first()
+    if found is None:           # without a labelled text Spark starts no task
+        return fit([], [])
+    return ToxicityModel(np.frombuffer(found.slot_logits, np.float32), found.bias, found.slope, found.offset)
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

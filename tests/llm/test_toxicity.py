@@ -38,6 +38,29 @@ def test_held_out_accuracy_with_unseen_spellings(model):
     assert np.mean(predicted == np.array([y for *_, y in rows], bool)) > 0.95
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_one_insult_among_many_words_is_found_in_any_order(seed):
+    """Short texts with a single made-up insult; the order of the labelled texts must not matter."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choices(["ka", "lo", "mi", "ten", "ru", "sa"], k=rng.randint(1, 4)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    clean = [prose(rng.randint(30, 200)) for _ in range(400)]
+    toxic = [prose(40) + " grobbex" + word()[:2] + " " + prose(9) for _ in range(150)]
+    labelled = [(t, 0) for t in clean[::2]] + [(t, 1) for t in toxic[::2]]
+    models = []
+    for _ in range(2):
+        rng.shuffle(labelled)
+        models.append(fit(*map(list, zip(*labelled))))
+    assert (models[0].slot_logits == models[1].slot_logits).all() and models[0].offset == models[1].offset
+    assert (models[0].text_scores(toxic, {}) < 0.7).sum() <= 5
+    assert (models[0].text_scores(clean, {}) >= 0.7).sum() <= 5
+
+
+def test_repeated_words_alone_do_not_stop_training():
+    texts = ["la " * 40 + end for end in ["", "ka", "mi ka", "lo"]] * 2
+    assert ((0 <= (scores := fit(texts, [0, 1] * 4).text_scores(texts, {}))) & (scores <= 1)).all()
+
+
 def test_subwords_do_not_depend_on_neighbours():
     words = ["a", "idiot,", "öäü", "", "日本語の", "idiot"]
     slots, owner = subwords(words)

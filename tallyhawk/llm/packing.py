@@ -14,17 +14,21 @@ need no padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyhawk.llm.text_tables import read
 
@@ -46,6 +50,40 @@ class Limits:
     loss: int = 1024
 
 
+_WORD_PARTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _encoder(path: str) -> tuple[Callable[[str], list[int]], dict[str, int]]:
+    """The function from text to ids that a tokenizer file describes, and its vocabulary.
+
+    A plain byte-level BPE whose ids number its merges in order needs nothing but those
+    numbers, which ``tiktoken`` applies several times faster; other files go through
+    ``tokenizers``.  The ids are the same.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    vocabulary, model, split = tokenizer.get_vocab(with_added_tokens=True), parts["model"], parts["pre_tokenizer"] or {}
+    added = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    ranks = {t: i for t, i in vocabulary.items() if t not in added}
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+    plain = (
+        model["type"] == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix",
+                                                                  "end_of_word_suffix", "ignore_merges"))
+        and parts["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+        and not split["add_prefix_space"] and [ranks.get(t) for t in merged] == list(range(256, 256 + len(merged)))
+        and len(ranks) == 256 + len(merged) and not any(t[k] for t in parts["added_tokens"] for k in ("single_word", "lstrip", "rstrip")))
+    if not plain:
+        return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, vocabulary
+    # The file writes printable bytes as themselves and numbers the others from 256 on.
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    fast = tiktoken.Encoding("text", pat_str=_WORD_PARTS, special_tokens=added,
+                             mergeable_ranks={bytes(map(byte.__getitem__, t)): i for t, i in ranks.items()})
+    return lambda text: fast.encode(text, allowed_special="all"), vocabulary
+
+
 class WordTokenizer:
     """Token ids of whole texts, with the ids of each word computed once.
 
@@ -56,26 +94,21 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self._tokenizer = Tokenizer.from_file(path)
+        self._encode, vocabulary = _encoder(path)
         # The vocabulary writes each byte of a token as one character.
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._ids: dict[str, bytes | None] = {}     # None for a piece that is no word of its own
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self._encode(text), "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes new words as one text and cuts its ids where the words begin."""
         words = [w for w in pieces if w and not w[0].isspace() and not w[-1].isspace()]
         self._ids.update(dict.fromkeys(set(pieces).difference(words)))
         if words:
-            # Without offsets, which cost as much again: the bytes of the tokens tell where words begin.
-            found = self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, "<u4")
+            ids = np.array(self._encode(" " + " ".join(words)), "<u4")      # their bytes tell where words begin
             ends = np.cumsum(self._bytes[ids])
             word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
             cuts = [0] + ((np.searchsorted(ends, word_ends) + 1) * 4).tolist()
@@ -87,14 +120,14 @@ class WordTokenizer:
         if len(self._ids) > _CACHE_ENTRIES:
             self._ids.clear()
         split = [text.split(" ") for text in texts]
-        self._learn(list(set().union(*(words[1:] for words in split)).difference(self._ids)))
+        self._learn(list(set().union(*split).difference(self._ids)))
         out = []
         for text, words in zip(texts, split):
-            ids = [self._ids[w] for w in words[1:]]
-            if None in ids or words[0][-1:].isspace() or not words[0]:
+            rest = map(self._ids.__getitem__, islice(words, 1, None))
+            try:
+                out.append(self._whole(text) if not words[0] or words[0][-1].isspace() else self._whole(words[0]) + b"".join(rest))
+            except TypeError:       # a piece is no word of its own
                 out.append(self._whole(text))
-            else:
-                out.append(self._whole(words[0]) + b"".join(ids))
         return [np.frombuffer(x, "<u4") for x in out]
 
 

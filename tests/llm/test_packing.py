@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import zlib
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhawk.llm.packing import Limits, Packer, WordTokenizer, pack_documents
+from tallyhawk.llm.packing import Limits, Packer, WordTokenizer, _encoder, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,16 @@ def test_every_limit_holds_and_nothing_is_lost():
         assert at <= limits.tokens
 
 
+def test_other_tokenizer_files_give_their_own_ids(tmp_path, tokenizer_path):
+    """A file that puts a space before each text must not take the faster way."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        parts = json.load(file)
+    parts["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "other.json").write_text(json.dumps(parts), encoding="utf-8")
+    encode, _ = _encoder(str(tmp_path / "other.json"))
+    assert encode("word") == Tokenizer.from_file(tokenizer_path).encode(" word").ids
+
+
 def test_documents_round_trip(documents, tokenizer_path):
     rng = random.Random(5)
     rows = [(i, t) for i, t in enumerate(ODD + [None] + [" ".join(rng.choices(["the", "cat", "überall", "12"], k=rng.randint(1, 900)))

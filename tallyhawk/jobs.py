@@ -9,6 +9,7 @@ checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from tallyhawk import schemas
 from tallyhawk.functions.windows import DAY_MS, Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, backfill, customers, expectation, incremental, metrics, model, quality, rankings,
-    report, returns, runs, series, watch,
+    approximate, backfill, customers, expectation, incremental, metrics, model, order_levels, quality, rankings,
+    report, return_outcomes, returns, runs, series, statements, watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.streaming import live
@@ -28,7 +29,7 @@ from tallyhawk.sources.extract import land_tables
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from tallyhawk.sources.state_store import AppendOnlyTable
 from tallyhawk.sources.tables import JdbcSource, Tables, conform, read_table, table_path
-from tallyhawk.sources.watchlist import parse_watchlist
+from tallyhawk.sources.watchlist import parse_watchlist, rejected_tokens
 
 # Most files that one date of a table partitioned by date is written to.
 FILES_PER_DATE = 8
@@ -115,9 +116,16 @@ def watched_merchant_metrics(spark: SparkSession, base_dir: str, merchant_id: in
                                     merchant_id, p)
 
 
-def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The parsed watch list: ``position, merchant_id``."""
-    return parse_watchlist(Tables(spark, base_dir).watch_lines)
+def watchlist(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The parsed watch list: ``position, merchant_id``.
+
+    Tokens that are no merchant ids are written to ``rejected_tokens`` in ``out_dir``,
+    with their line numbers, and counted in the log.
+    """
+    lines = Tables(spark, base_dir).watch_lines
+    out = out_dir or run_folder(spark, "watchlist")
+    runs.report_rows(rejected_tokens(lines), f"{out}/rejected_tokens", "watch-list tokens are not merchant ids")
+    return parse_watchlist(lines)
 
 
 def merchant_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,6 +285,34 @@ def return_request_history(spark: SparkSession, base_dir: str, out_dir: str | No
     return _write_read(spark, returns.return_request_history(t.return_request, t.return_updates), out)
 
 
+def return_decision_survival(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """The share of each merchant's returns still undecided after so many days."""
+    t, p = _setup(spark, base_dir, as_of)
+    return return_outcomes.return_decision_survival(returns.return_request_history(t.return_request, t.return_updates), p.as_of)
+
+
+def return_state_as_of(spark: SparkSession, base_dir: str, times: Sequence[int] | None = None,
+                       as_of: int | None = None) -> DataFrame:
+    """Every return as it was known at each of ``times`` (default: ``as_of`` and the report's cutoffs)."""
+    t, p = _setup(spark, base_dir, as_of)
+    times = [p.as_of, p.ts_now, p.ts_min, p.ts_wow] if times is None else times
+    return return_outcomes.return_state_as_of(t.return_request, t.return_updates, times)
+
+
+def return_status_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that a pending return of each merchant ends approved, declined or cancelled."""
+    t = Tables(spark, base_dir)
+    return return_outcomes.return_status_flow(returns.return_request_history(t.return_request, t.return_updates))
+
+
+def merchant_settlement(spark: SparkSession, base_dir: str, as_of: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write and return the weekly statement of what each merchant is paid; a rerun replaces it."""
+    t, p = _setup(spark, base_dir, as_of)
+    history = returns.return_request_history(t.return_request, t.return_updates)
+    return _write_read(spark, statements.merchant_settlement(t.purchase, history, t.return_details, p.as_of),
+                       out_dir or run_folder(spark, "merchant_settlement"))
+
+
 def pending_return_backlog(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """Pending return requests per merchant in the current state."""
     t, p = _setup(spark, base_dir, as_of)
@@ -368,6 +404,23 @@ def merchant_silence(spark: SparkSession, base_dir: str, as_of: int | None = Non
     return expectation.merchant_silence(t.purchase, p.as_of)
 
 
+def order_level_shifts(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Days on which a merchant's order level changed for good."""
+    t, p = _setup(spark, base_dir, as_of)
+    return order_levels.order_level_shifts(t.purchase, p.as_of)
+
+
+def order_amount_drift(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
+    """Merchants whose order amounts changed in distribution in the last week."""
+    t, p = _setup(spark, base_dir, as_of)
+    return order_levels.order_amount_drift(t.purchase, p.as_of)
+
+
+def order_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders by merchant, decision and weekday, with all subtotals."""
+    return statements.order_cube(Tables(spark, base_dir).purchase)
+
+
 def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many customers of each merchant's weekly cohorts order again later."""
     return customers.customer_retention(Tables(spark, base_dir).purchase)

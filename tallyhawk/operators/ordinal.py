@@ -49,7 +49,7 @@ def with_position(df: DataFrame, order_by: Sequence[Column | str], name: str = "
                             .alias("__offset"))
     local = F.col("__row") - F.shiftleft(F.col("__part").cast("bigint"), _PARTITION_SHIFT)
     return tagged.join(F.broadcast(offsets), "__part").withColumn(
-        name, (F.col("__offset") + local + F.lit(1)).cast("int")
+        name, (F.col("__offset") + local + F.lit(1)).cast("bigint")
     ).drop("__part", "__row", "__offset")
 
 

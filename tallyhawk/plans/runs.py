@@ -6,9 +6,9 @@ the shared checkpoint folder, so the CSV, the report and the missing-merchant
 list all derive from the same rows without recomputing them.  Every output is
 written in overwrite mode to a name fixed by the run date: a run that stops
 part way and is started again replaces each partial output and leaves exactly
-one complete copy.  An empty snapshot writes no
-CSV and no report.  Rejected tokens and merchants without data are always written
-in full, as tables of their own.
+one complete copy.  Rejected tokens and merchants without data are written in full,
+as tables of their own.  When the snapshot is empty nothing is written, and the
+log takes both lists instead.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class RunOutputs:
     missing_path: str | None
 
 
-def _report(rows: DataFrame, path: str, what: str) -> None:
+def report_rows(rows: DataFrame, path: str, what: str) -> None:
     """Write every row to ``path`` and log how many there are and where."""
     rows.write.mode("overwrite").parquet(path)
     found = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
@@ -52,19 +52,22 @@ def daily_monitoring_run(watch_lines: DataFrame, purchase: DataFrame, cart_item:
     """Build the watch-list snapshot at ``as_of`` and write the run's outputs."""
     period = Period(as_of)
     day = utc_date(as_of).isoformat()
-    _report(rejected_tokens(watch_lines), f"{out_dir.rstrip('/')}/rejected_tokens_{day}",
-            "watch-list tokens are not merchant ids")
-
     watchlist = parse_watchlist(watch_lines).checkpoint(eager=True)
     snapshot = watch.merchant_snapshot(watchlist, purchase, cart_item, return_request,
                                        return_details, merchant, period).checkpoint(eager=True)
-    missing_path = f"{out_dir.rstrip('/')}/missing_merchants_{day}"
-    _report(watch.missing_merchants(watchlist, snapshot), missing_path, "watched merchants have no data")
+    rejected, missing = rejected_tokens(watch_lines), watch.missing_merchants(watchlist, snapshot)
 
     if snapshot.isEmpty():
-        log.warning("snapshot for %s is empty; no CSV or report written", day)
-        return RunOutputs(snapshot, None, None, missing_path)
-
+        log.warning("snapshot for %s is empty; nothing written", day)
+        for token in rejected.toLocalIterator():
+            log.warning("watch-list line %d: %r is not a merchant id", token.line_no, token.token)
+        for merchant_row in missing.toLocalIterator():
+            log.warning("watched merchant without data: %s", merchant_row.asDict())
+        return RunOutputs(snapshot.select("position", *SNAPSHOT_COLUMNS), None, None, None)
+
+    report_rows(rejected, f"{out_dir.rstrip('/')}/rejected_tokens_{day}", "watch-list tokens are not merchant ids")
+    missing_path = f"{out_dir.rstrip('/')}/missing_merchants_{day}"
+    report_rows(missing, missing_path, "watched merchants have no data")
     csv_path = write_snapshot_csv(snapshot, out_dir, as_of)
     report_path = f"{out_dir.rstrip('/')}/merchant_report_{day}"
     report.merchant_report(snapshot).write.mode("overwrite").parquet(report_path)

@@ -39,7 +39,7 @@ def parse_watchlist(watch_lines: DataFrame) -> DataFrame:
     """Ordered watch list ``position int, merchant_id bigint`` from text lines."""
     ids = watch_tokens(watch_lines).where(F.col("merchant_id").isNotNull())
     ranked = with_position(ids, ["line_no", "token_no"])
-    return ranked.select("position", "merchant_id")
+    return ranked.select(F.col("position").cast("int").alias("position"), "merchant_id")
 
 
 def rejected_tokens(watch_lines: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def read_watch_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     numbered = with_position(lines.select(F.monotonically_increasing_id().alias("__seq"), "value"),
                              ["__seq"], "line_no")
-    return numbered.select("line_no", F.col("value").alias("line"))
+    return numbered.select(F.col("line_no").cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def watchlist_from_ids(spark: SparkSession, ids: Sequence[int]) -> DataFrame:

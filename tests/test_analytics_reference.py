@@ -34,6 +34,11 @@ CASES = [
     ("highest_return_rates", jobs.highest_return_rates),
     ("review_rate_ranking", jobs.review_rate_ranking),
     ("heavy_hitter_merchants", jobs.heavy_hitter_merchants),
+    ("return_decision_survival", jobs.return_decision_survival),
+    ("return_state_as_of", jobs.return_state_as_of),
+    ("order_amount_drift", jobs.order_amount_drift),
+    ("order_cube", jobs.order_cube),
+    ("merchant_settlement", jobs.merchant_settlement),
 ]
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhawk import jobs
 from tallyhawk.functions.text import plain_number
+from tallyhawk.plans.runs import daily_monitoring_run
 from tallyhawk.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
+from tallyhawk.sources.tables import Tables
 from tests.compare import assert_matches, assert_matches_reference, run_reference, spark_rows
 from tests.conftest import AS_OF
 
@@ -56,6 +58,25 @@ def test_empty_snapshot_writes_nothing(spark, tmp_path):
     assert os.listdir(tmp_path) == []
 
 
+def test_rejected_tokens_are_written_with_their_lines(spark, tmp_path):
+    lines = [(1, "12, x7 ,,34"), (2, "5.0,12"), (3, "99999999999999999999")]
+    spark.createDataFrame(lines, "line_no int, line string").write.parquet(str(tmp_path / "watch_lines.parquet"))
+    ids = jobs.watchlist(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert sorted(map(tuple, ids.collect())) == [(1, 12), (2, 34), (3, 12)]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_tokens")).collect()
+    assert sorted(map(tuple, rejected)) == [(1, "x7"), (2, "5.0"), (3, "99999999999999999999")]
+
+
+def test_a_run_without_data_writes_nothing(spark, sf_dir, tmp_path, caplog):
+    lines = [(1, "-1,77"), (2, "8")]            # made-up ids that no merchant has
+    t = Tables(spark, sf_dir)
+    outputs = daily_monitoring_run(spark.createDataFrame(lines, "line_no int, line string"), t.purchase, t.cart_item,
+                                   t.return_request, t.return_details, t.merchant, AS_OF, str(tmp_path / "run"))
+    assert outputs.snapshot.isEmpty() and outputs.csv_path is outputs.report_path is outputs.missing_path is None
+    assert not os.path.exists(tmp_path / "run")
+    assert "line 1: '-1'" in caplog.text and caplog.text.count("watched merchant without data") == 2
+
+
 def test_monitoring_run_outputs(spark, sf_dir, tmp_path):
     out = str(tmp_path / "run")
     snap = jobs.daily_monitoring_run(spark, sf_dir, out_dir=out)

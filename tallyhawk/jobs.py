@@ -19,8 +19,8 @@ from tallyhawk import schemas
 from tallyhawk.functions.windows import DAY_MS, Period
 from tallyhawk.operators import lines as line_ops
 from tallyhawk.plans import (
-    approximate, backfill, customers, expectation, incremental, metrics, model, order_levels, quality, rankings,
-    report, return_outcomes, returns, runs, series, statements, watch,
+    approximate, backfill, curate, customers, expectation, incremental, metrics, model, order_levels, quality,
+    rankings, report, return_outcomes, returns, runs, series, statements, watch,
 )
 from tallyhawk.session import checkpoint_root, run_folder
 from tallyhawk.streaming import live
@@ -198,6 +198,13 @@ def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def curated_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean tables whose references hold and a quarantine; return what became of every raw row."""
+    t = Tables(spark, base_dir)
+    return curate.curated_load(t.purchase, t.cart_item, t.return_request, t.return_updates, t.return_details, t.merchant,
+                               out_dir or run_folder(spark, "curated_load"))
+
+
 def purchase_validation(spark: SparkSession, base_dir: str, as_of: int | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """Check purchases; write clean rows and the quarantine; return the quarantine."""
@@ -421,6 +428,17 @@ def order_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return statements.order_cube(Tables(spark, base_dir).purchase)
 
 
+def merchant_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant pairs that share at least a twentieth of their customers."""
+    return customers.merchant_overlap(Tables(spark, base_dir).purchase)
+
+
+def customer_profiles(spark: SparkSession, base_dir: str, as_of: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write and return one profile per customer; a rerun replaces the table."""
+    t, p = _setup(spark, base_dir, as_of)
+    return _write_read(spark, customers.customer_profiles(t.purchase, p.as_of), out_dir or run_folder(spark, "customer_profiles"))
+
+
 def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many customers of each merchant's weekly cohorts order again later."""
     return customers.customer_retention(Tables(spark, base_dir).purchase)

@@ -1,6 +1,6 @@
-"""Customer behaviour: who comes back, and who orders in bursts.
+"""Customer behaviour: who comes back, who orders in bursts, and which merchants share customers.
 
-Both plans first combine orders per customer and week or hour, map-side, so that a
+The plans first combine orders per customer and week or hour, map-side, so that a
 customer or merchant with a large share of all orders costs a row per calendar unit
 and not a row per order in whatever is computed afterwards.
 """
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import DAY_MS, HOUR_MS
+from tallyhawk.operators.ordinal import with_running_total
+from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.schemas import MONEY_SUM
+from tallyhawk.session import checkpoint_root
 
 # Longest pause between two orders of one burst, and the fewest orders that make one.
 BURST_PAUSE_MS = HOUR_MS
@@ -69,3 +72,73 @@ def order_bursts(purchase: DataFrame, pause_ms: int = BURST_PAUSE_MS, min_orders
             F.max("last").alias("ended_at"), F.sum("orders").alias("orders"),
             F.count("merchant_id").alias("merchants"), F.sum("value").cast(MONEY_SUM).alias("order_value"),
             F.sum("reviews").alias("review_count"))
+
+
+def merchant_overlap(purchase: DataFrame, least: tuple[int, int] = (1, 20)) -> DataFrame:
+    """Merchant pairs whose shared customers make up at least the share ``least`` (a fraction) of all theirs.
+
+    Two merchants that overlap enough share one of the customers that remain when each
+    leaves out as many as it could afford to miss.  Each merchant leaves out those who buy at
+    the most merchants, so candidates come from customers with few merchants.  Their
+    shared customers are then counted from the smaller merchant's side, one row for each
+    customer: no task holds all customers of a merchant.
+    """
+    part, whole = least
+    bought = purchase.where("merchant_id is not null and customer_id is not null").select("merchant_id", "customer_id").distinct()
+    sizes = bought.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("size"))
+    breadth = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("breadth"))
+    sized = bought.join(sizes, "merchant_id").join(breadth, "customer_id")
+    # How many customers of a merchant buy at more merchants: counts per breadth, never more than there are merchants.
+    wider = Window.partitionBy("merchant_id").orderBy(F.desc("breadth"))
+    levels = sized.groupBy("merchant_id", "breadth").agg(F.count(F.lit(1)).alias("customers")) \
+        .withColumn("up_to", F.sum("customers").over(wider))
+    spared = F.ceil(F.col("size") * part / F.lit(whole)) - 1
+    telling = sized.join(levels, ["merchant_id", "breadth"]).where(F.col("up_to") > spared) \
+        .select("customer_id", "merchant_id", "size")
+    a, b = (telling.select("customer_id", F.col("merchant_id").alias(f"merchant_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
+    pairs = a.join(b, "customer_id").where("merchant_a < merchant_b") \
+        .where(F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * part) \
+        .select("merchant_a", "merchant_b", "size_a", "size_b").distinct()
+    smaller = F.col("size_a") <= F.col("size_b")
+    asked = pairs.withColumn("merchant_id", F.when(smaller, F.col("merchant_a")).otherwise(F.col("merchant_b"))) \
+        .withColumn("other", F.when(smaller, F.col("merchant_b")).otherwise(F.col("merchant_a"))) \
+        .join(bought, "merchant_id").drop("merchant_id")
+    shared = asked.join(bought.withColumnRenamed("merchant_id", "other"), ["other", "customer_id"]) \
+        .groupBy("merchant_a", "merchant_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared_customers"))
+    return shared.withColumn("all_customers", F.col("size_a") + F.col("size_b") - F.col("shared_customers")) \
+        .where(F.col("shared_customers") * whole >= F.col("all_customers") * part) \
+        .select("merchant_a", "merchant_b", "shared_customers", "all_customers",
+                (F.col("shared_customers") / F.col("all_customers")).alias("overlap"))
+
+
+def _classed(profiles: DataFrame, measure: str, name: str, classes: int = 5) -> DataFrame:
+    """Adds ``name``: 1 for the best of ``classes`` equal parts of all customers by ``measure``, NULL being lowest.
+
+    Customers are counted per value and the counts summed up in order, in parallel.
+    """
+    value = F.coalesce(F.col(measure).cast("decimal(38,2)"), F.lit("-" + "9" * 36).cast("decimal(38,2)"))
+    valued = profiles.withColumn("_value", value)
+    counts = valued.groupBy("_value").agg(F.count(F.lit(1)).alias("_customers"))
+    ahead = with_running_total(counts, [F.desc("_value")], "_customers", "_ahead", inclusive=False)
+    customers = counts.agg(F.sum("_customers")).first()[0] or 1
+    place = (1 + F.floor(F.col("_ahead") * classes / F.lit(customers))).cast("int").alias(name)
+    return salted_lookup(valued, ahead.select("_value", place), ["_value"]).drop("_value")
+
+
+def customer_profiles(purchase: DataFrame, as_of: int) -> DataFrame:
+    """What, where and how recently each customer bought, and how they rank among all customers."""
+    checkpoint_root(purchase.sparkSession)
+    orders = purchase.where("customer_id is not null").where(F.col("timestamp") <= as_of) \
+        .select("order_id", "customer_id", "merchant_id", "timestamp", "amount", "decision").distinct()
+    per_merchant = orders.groupBy("customer_id", "merchant_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("value"), F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"), F.count_if(F.col("decision") == F.lit(REVIEW)).alias("reviews"))
+    most = F.struct(F.col("merchant_id").isNotNull(), "orders", -F.col("merchant_id"))
+    profiles = per_merchant.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"), F.count("merchant_id").alias("merchants"),
+        F.sum("value").cast(MONEY_SUM).alias("order_value"), F.sum("reviews").alias("review_count"),
+        F.min("first").alias("first_order_at"), F.max("last").alias("last_order_at"),
+        F.max_by("merchant_id", most).alias("main_merchant")).checkpoint()
+    for measure, name in (("last_order_at", "recency_class"), ("orders", "frequency_class"), ("order_value", "value_class")):
+        profiles = _classed(profiles, measure, name)
+    return profiles

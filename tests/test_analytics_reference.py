@@ -39,6 +39,9 @@ CASES = [
     ("order_amount_drift", jobs.order_amount_drift),
     ("order_cube", jobs.order_cube),
     ("merchant_settlement", jobs.merchant_settlement),
+    ("curated_load", jobs.curated_load),
+    ("merchant_overlap", jobs.merchant_overlap),
+    ("customer_profiles", jobs.customer_profiles),
 ]
 
 

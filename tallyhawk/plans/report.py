@@ -87,7 +87,7 @@ def wow_alerts(long: DataFrame, share: float = ALERT_SHARE, min_count: float = A
         F.when(now > wow, F.lit("up")).otherwise(F.lit("down")).alias("direction"))
 
 
-# The printed report's title and the column headings of its metric table.
+# The column headings of the printed report's metric table.
 PAGE_HEADINGS = ["Metric", "Last 24 hours", "Last 7 Days", "WoW - Last 24 hrs", "Lifetime"]
 _PAGE_CELLS = ["label", "last_24_hours", "last_7_days", "wow_delta", "lifetime"]
 

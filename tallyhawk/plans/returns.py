@@ -2,10 +2,10 @@
 
 The current state of a request merges the base table with the daily status
 extracts.  The winning version of a request is chosen by one ``max`` over a
-struct whose leading fields are the precedence keys, so Spark resolves it with
-a hash aggregation that combines map-side: a request delivered thousands of
+struct whose leading fields are the precedence keys, so Spark combines versions
+map-side: a request delivered thousands of
 times costs no more shuffle than one delivered once, and no group is ever
-collected or sorted whole.
+collected whole.
 """
 
 from __future__ import annotations

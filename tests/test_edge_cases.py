@@ -132,6 +132,20 @@ def test_unique_customers(tables):
     assert [rows[5][f"unique_customers_{w}"] for w in ("now", "7d", "wow", "global")] == [0, 0, 0, 1]
 
 
+def test_decisions_of_alpha(tables):
+    """Per decision: orders, value and customers in the windows now, 7d, wow and global."""
+    expected = {
+        "APPROVE": ([1, 1, 0, 2], [100, 100, NULL, 700], [1, 1, 0, 2]),
+        "REVIEW": ([1, 2, 1, 3], [200, 600, 400, 600], [1, 2, 1, 3]),
+        "review": ([0, 1, 0, 1], [NULL, 300, NULL, 300], [0, 1, 0, 1]),
+        NULL: ([0, 0, 1, 1], [NULL, NULL, 500, 500], [0, 0, 0, 0]),
+    }
+    rows = metrics.decision_metrics(tables["purchase"], Period(T)).where("merchant_id = 1").collect()
+    windows = ["now", "7d", "wow", "global"]
+    assert {r.decision: tuple([r[f"{m}_{w}"] for w in windows] for m in ("order_count", "order_value", "unique_customers"))
+            for r in rows} == expected
+
+
 def test_report_rows_of_alpha(tables):
     rows = report.merchant_report(_snapshot(tables)).where("merchant_id = 1").collect()
     got = [(r["heading"], r["label"], r["last_24_hours"], r["last_7_days"], r["wow_delta"], r["lifetime"])

@@ -14,7 +14,6 @@ CASES = [
     ("order_line_counts", jobs.order_line_counts),
     ("return_metrics", jobs.return_metrics),
     ("unique_customers", jobs.unique_customers),
-    ("windowed_metrics", jobs.decision_metrics),
     ("order_lines", jobs.order_lines),
     ("return_lines", jobs.return_lines),
     ("fleet_snapshot", jobs.fleet_snapshot),

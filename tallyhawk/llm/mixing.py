@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyhawk.llm.text_tables import WORD_PATTERN, read, whole_text
 from tallyhawk.session import checkpoint_root
 
+_SPACE = r"\x20\x09-\x0D"
 BLOCK_WORDS = 64
 MAX_REPEATS = 3
 BUCKETS = 4096
@@ -159,17 +160,18 @@ def mixed_amounts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 def mixed_documents(docs: DataFrame, block_words: int) -> DataFrame:
     """The mixture as documents with the columns of ``docs``, one row per drawn piece.
 
-    A piece that is a whole document keeps its text as it is; the words of a
-    part are joined by single spaces and ``n_chars`` follows the new text.
-    Documents without words have nothing to give and are left out.
+    A piece that is a whole document keeps its text as it is.  A part runs from its first
+    word to its last, with the white space between them, and ``n_chars`` follows the new
+    text.  Documents without words have nothing to give and are left out.  Rows must
+    differ in ``doc_id`` or text: each of several equal rows would bring the pieces of all.
     """
     pieces = mixture(docs, block_words).select(
         F.col("doc_id").alias("__id"), F.col("__text").alias("__key"), F.col("size").alias("__size"),
         F.col("first_word").cast("int").alias("__first"), F.col("words").cast("int").alias("__words"),
         F.col("shard").alias("__shard"), F.col("position").alias("__position")) \
         .dropDuplicates(["__id", "__key", "__shard", "__position", "__first"])
-    part = F.array_join(F.slice(F.regexp_extract_all(whole_text(), F.lit(f"({WORD_PATTERN})"), F.lit(1)),
-                                F.col("__first") + 1, F.col("__words")), " ")
+    spaced = F.regexp_extract_all(whole_text(), F.lit(f"({WORD_PATTERN}[{_SPACE}]*)"), F.lit(1))
+    part = F.regexp_replace(F.array_join(F.slice(spaced, F.col("__first") + 1, F.col("__words")), ""), f"[{_SPACE}]+\\z", "")
     text = F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(part)
     mixed = docs.withColumn("__text", F.xxhash64(whole_text())).join(
         pieces, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__key"))) \

@@ -48,7 +48,7 @@ def test_permutation_is_a_bijection(spark):
 
 
 def make_documents(documents):
-    rows = [(i, " ".join(f"w{i}_{j}" for j in range(i % 90)), "big" if i % 3 else f"s{i % 7}") for i in range(900)]
+    rows = [(i, (" " if i % 2 else "\n\t").join(f"w{i}_{j}" for j in range(i % 90)), "big" if i % 3 else f"s{i % 7}") for i in range(900)]
     return documents(rows + [(900, None, "big"), (901, "", None), (902, "one\ntwo", None), (902, "one\ntwo", None),
                              (None, "x " * 30_000, "s1")])
 
@@ -73,6 +73,6 @@ def test_pieces_are_parts_of_their_documents(documents):
     mixed = mixed_documents(docs.withColumn("shard", F.lit(1)).withColumn("size", F.lit("x")), 128)
     assert mixed.columns == docs.columns + ["shard", "size"]
     for r in mixed.collect():
-        assert r.text == texts[r.doc_id] or r.text in " ".join(WORD.findall(texts[r.doc_id]))
+        assert r.text in texts[r.doc_id] and WORD.findall(r.text)
         assert r.n_chars == len(r.text)
     assert mixture(documents([])).count() == 0 and mixed_amounts(documents([(1, None)])).collect()[0].taken == 0

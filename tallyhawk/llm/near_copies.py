@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhawk.llm.text_tables import read
-from tallyhawk.session import checkpoint_root, run_folder
+from tallyhawk.session import run_folder
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -157,26 +157,38 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield sign(ids, bags)
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """``table``, computed once, written to ``path`` and read from there."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node: the smallest node of its connected component.
 
     Alternates two steps until nothing changes: each node tells its larger neighbours the
     smallest one it knows, then its smaller neighbours.  ``links`` has ``a, b``.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    folder, turn = run_folder(links.sparkSession, "components"), 0
+    edges = _stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(),
+                    f"{folder}/links")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")) \
-            .unionByName(least.where("a <> m").select("a", F.col("m").alias("b"))).distinct()
+        told = both.join(least, "a").select(F.explode(F.array(
+            F.when(F.col("b") > F.col("a"), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))),
+            F.when(F.col("a") != F.col("m"), F.struct("a", F.col("m").alias("b"))))).alias("e")).where("e IS NOT NULL").select("e.*")
+        large = _stored(told.distinct(), f"{folder}/large-{turn}")
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")) \
-            .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        edges = _stored(large.join(smallest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")),
+            F.when(F.col("b") != F.col("m"), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))).alias("e"))
+            .where("e IS NOT NULL").select("e.*").distinct(), f"{folder}/small-{turn}")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % F.lit(1 << 40))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+        state, turn = now, turn + 1
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -235,27 +247,22 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
 
 def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     """The rows of :func:`near_copy_classes` with ``text_hash``, which tells texts with the same id apart."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    folder = run_folder(spark, "near-copies")
-    docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(_signed, _SIGNED).write.parquet(f"{folder}/signed")
-    signed = spark.read.schema(_SIGNED).parquet(f"{folder}/signed")
+    folder = run_folder(docs.sparkSession, "near-copies")
+    signed = _stored(docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), "text").mapInArrow(_signed, _SIGNED),
+                     f"{folder}/signed")
 
     buckets = signed.select("node", F.posexplode("bands").alias("band", "value")).distinct()
     order = F.struct(F.xxhash64("node", "band").alias("h"), F.col("node").alias("pivot"))
     pivots = buckets.groupBy("band", "value").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = buckets.join(pivots, ["band", "value"]).select("node", "band", "value", "n", F.col("first.pivot").alias("pivot"))
-    shared.write.parquet(f"{folder}/buckets")
-    shared = spark.read.schema(shared.schema).parquet(f"{folder}/buckets")
+    shared = _stored(shared, f"{folder}/buckets")
 
     wanted = shared.select("node").distinct()
-    signed.groupBy("node").agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles")) \
-        .join(wanted, "node", "left_semi").write.parquet(f"{folder}/nodes")
-    nodes = spark.read.schema("node bigint, signature binary, shingles binary").parquet(f"{folder}/nodes")
+    nodes = _stored(signed.groupBy("node").agg(F.first("signature").alias("signature"), F.first("shingles").alias("shingles"))
+                    .join(wanted, "node", "left_semi"), f"{folder}/nodes")
 
     pairs = shared.where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    links = _verified(pairs, nodes, threshold).checkpoint()
-    roots = components(links).checkpoint()
+    roots = components(_verified(pairs, nodes, threshold))
 
     # Buckets of two nodes are settled.  Of larger ones with the same nodes one is enough.
     open_ = shared.where("n > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -267,8 +274,8 @@ def _classes(docs: DataFrame, threshold: float) -> DataFrame:
     members = open_.join(unsettled, ["band", "value"]).select(
         "node", "root", "band", "value", own.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")) \
         .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
-    more = members.join(nodes, "node").groupBy("band", "value", "low", "high") \
-        .applyInArrow(_linked_in_blocks(threshold), "a bigint, b bigint").checkpoint()
+    more = _stored(members.join(nodes, "node").groupBy("band", "value", "low", "high")
+                   .applyInArrow(_linked_in_blocks(threshold), "a bigint, b bigint"), f"{folder}/more")
     if not more.isEmpty():
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 

@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhawk.session import run_folder
+
 REVISIT_BYTES = 100         # smaller payloads are always written whole
 _FIELDS = {1: 5, 2: 10}     # of a header line, by version; the URL is first, the length last
 _CRLF = "\r\n"
@@ -135,6 +137,10 @@ def find_revisits(records: DataFrame, order: Column) -> DataFrame:
     """
     large = records.where((F.col("type") == "response") & (F.octet_length("payload") >= REVISIT_BYTES)) \
         .select("record_id", "url", "date", "payload_digest", order.alias("__order"))
+    # Stored, so that both uses below share one pass over the archives.
+    spark, stored = records.sparkSession, run_folder(records.sparkSession, "payload-digests")
+    large.write.parquet(stored)
+    large = spark.read.schema(large.schema).parquet(stored)
     first = large.groupBy("payload_digest").agg(
         F.min(F.struct("__order", "record_id", "url", "date")).alias("__first"), F.count(F.lit(1)).alias("__n")) \
         .where(F.col("__n") > 1)
@@ -208,3 +214,22 @@ def convert(archives: DataFrame, folder: str, order: Column | None = None) -> No
     """
     records = arc_records(archives)
     write_warc(records, find_revisits(records, F.col("date") if order is None else order), folder)
+
+
+def archived_payloads(archives: DataFrame, folder: str, key: Column) -> DataFrame:
+    """Converts ``archives`` to the new folder ``folder`` and reads back one row per response.
+
+    ``key, payload_bytes, payload_digest, record_type, refers_to``.  ``key`` is a column
+    over the stored HTTP header (``head``) that names a page.  Of equal payloads the one
+    with the smallest key stays whole, a NULL key coming last; revisits state its size and, in
+    ``refers_to``, its key.
+    """
+    convert(archives, folder, F.struct(key.isNull().alias("unnamed"), key.alias("key")))
+    records = read_warc(archives.sparkSession, folder).where(F.col("type").isin("response", "revisit")).select(
+        "record_id", key.alias("key"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.col("refers_to").alias("first_id"))
+    wanted = records.where("first_id IS NOT NULL").select(F.col("first_id").alias("record_id")).distinct()
+    first = records.join(wanted, "record_id", "left_semi").groupBy(F.col("record_id").alias("first_id")).agg(
+        F.min("key").alias("refers_to"), F.max("payload_bytes").alias("first_bytes"))
+    return records.join(first, "first_id", "left").select(
+        "key", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

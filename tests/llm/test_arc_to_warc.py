@@ -8,7 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhawk.llm.arc_to_warc import convert, iso_date, parse_arc, read_warc
+from tallyhawk.llm.arc_to_warc import archived_payloads, convert, iso_date, parse_arc, read_warc
 
 
 def http(body: bytes, name="x") -> bytes:
@@ -60,3 +60,16 @@ def test_round_trip_with_revisits(spark, tmp_path):
                 assert (r.type, r.refers_to, r.payload_bytes) == ("response", None, len(body))
             else:
                 assert (r.type, ids[r.refers_to], r.payload_bytes) == ("revisit", first, None)
+
+
+def test_payloads_by_page(spark, tmp_path):
+    """Pages 7 and 3 and one without a number share a payload; small and empty ones are never revisits."""
+    same, other = b"s" * 100, b"o" * 99
+    pages = [("7", same), ("x", same), ("3", same), ("4", other), ("5", other), ("6", b""), ("8", b"u" * 200), ("y", b"v" * 200), ("z", b"v" * 200)]
+    files = [("a", archive(1, [(f"http://h/{n}", "2000", http(b, n)) for n, b in pages])), ("b", b""), ("c", None)]
+    key = F.regexp_extract(F.col("head").cast("string"), r"X-Name: ([0-9]+)", 1).try_cast("bigint")
+    got = archived_payloads(spark.createDataFrame(files, "path string, content binary"), str(tmp_path / "warc"), key).collect()
+    first = {(r.key, r.record_type, r.refers_to) for r in got}
+    assert first == {(3, "response", None), (7, "revisit", 3), (None, "revisit", 3), (4, "response", None), (5, "response", None),
+                     (6, "response", None), (8, "response", None), (None, "response", None), (None, "revisit", None)}
+    assert sorted((r.payload_bytes, r.payload_digest) for r in got) == sorted((len(b), hashlib.sha256(b).hexdigest()) for _, b in pages)

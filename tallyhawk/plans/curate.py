@@ -16,7 +16,6 @@ from tallyhawk.plans.quality import dedup_by_key
 from tallyhawk.plans.returns import STATE_COLUMNS, versions, winning_versions
 
 KEPT, REPLACED, NO_MERCHANT, ORPHAN = "kept", "replaced", "no_merchant", "orphan"
-_BUCKETS = 32       # tasks that share the lines of one order
 
 
 def _judged(rows: DataFrame, parent: Column | None = None) -> DataFrame:
@@ -27,16 +26,14 @@ def _judged(rows: DataFrame, parent: Column | None = None) -> DataFrame:
     return rows.withColumn("outcome", outcome)
 
 
-def _with_parent(rows: DataFrame, key: str, parents: DataFrame, number: Column) -> DataFrame:
+def _with_parent(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
     """Adds ``found``: whether ``parents`` (one column, unique) holds ``key``.
 
-    A hot order or return has its rows dealt to several tasks by ``number``, which must be
-    the same when a lost task runs again, and a copy of its key to each.
+    The orders and returns are as many as the data and never broadcast.  Both sides are
+    shuffled as they are, so that adaptive execution can split an order with very many lines.
     """
-    salt = F.pmod(F.xxhash64(number), F.lit(_BUCKETS)).cast("int")
-    copies = parents.toDF(key).select(key, F.explode(F.sequence(F.lit(0), F.lit(_BUCKETS - 1))).alias("salt"), F.lit(True).alias("found"))
-    return rows.withColumn("salt", salt).join(copies, [key, "salt"], "left").select(
-        *rows.columns, F.coalesce("found", F.lit(False)).alias("found"))
+    known = parents.toDF(key).withColumn("found", F.lit(True)).hint("merge")
+    return rows.join(known, key, "left").select(*rows.columns, F.coalesce("found", F.lit(False)).alias("found"))
 
 
 def curated_load(purchase: DataFrame, cart_item: DataFrame, return_request: DataFrame, return_updates: DataFrame,
@@ -69,12 +66,12 @@ def curated_load(purchase: DataFrame, cart_item: DataFrame, return_request: Data
             F.lit(name).alias("table_name"), F.lit(REPLACED).alias("outcome"), "rows")
 
     orders = stored("purchase", _judged(dedup_by_key(purchase, "order_id")))
-    items = _with_parent(dedup_by_key(cart_item, "id"), "purchase_order", kept(orders, "order_id"), F.col("id"))
+    items = _with_parent(dedup_by_key(cart_item, "id"), "purchase_order", kept(orders, "order_id"))
     items = stored("cart_item", _judged(items, F.col("found")).drop("found"))
     names = stored("merchant", _judged(merchant.groupBy("id").agg(F.min("name").alias("name"))))
     current = winning_versions(versions(return_request, return_updates)).select(*STATE_COLUMNS, F.col("__from_extract").alias("updated"))
     requests = stored("return_request", _judged(current))
-    details = _with_parent(return_details, "return_id", kept(requests, "return_id"), F.monotonically_increasing_id())
+    details = _with_parent(return_details, "return_id", kept(requests, "return_id"))
     details = stored("return_details", _judged(details, F.col("found")).drop("found"))
 
     of_request, of_update = requests.where("not updated"), requests.where("updated")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyhawk import jobs
+from tallyhawk.plans.curate import _with_parent
 
 
 def test_references_hold_and_a_rerun_replaces_all(spark, odd_dir, tmp_path):
@@ -20,3 +21,11 @@ def test_references_hold_and_a_rerun_replaces_all(spark, odd_dir, tmp_path):
     assert clean["return_details"].count() == outcome["return_details", "kept"]
     assert quarantine["cart_item"].where("outcome = 'orphan'").count() == outcome["cart_item", "orphan"]
     assert quarantine["purchase"].count() == outcome["purchase", "no_merchant"]
+
+
+def test_orders_are_looked_up_without_a_broadcast(spark):
+    # Made-up lines: order 1 has most of them, order 9 is unknown.
+    lines = spark.createDataFrame([(i, 9 if i % 10 == 0 else 1 + i % 2) for i in range(100)], "id bigint, purchase_order bigint")
+    judged = _with_parent(lines, "purchase_order", spark.createDataFrame([(1,), (2,), (3,)], "order_id bigint"))
+    assert sorted(map(tuple, judged.collect())) == [(i, 9 if i % 10 == 0 else 1 + i % 2, i % 10 != 0) for i in range(100)]
+    assert "Broadcast" not in judged._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,7 @@ from tallyhawk.operators.ordinal import with_running_total
 from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.schemas import MONEY_SUM
-from tallyhawk.session import checkpoint_root
+from tallyhawk.session import checkpoint_root, run_folder
 
 # Longest pause between two orders of one burst, and the fewest orders that make one.
 BURST_PAUSE_MS = HOUR_MS
@@ -77,36 +77,52 @@ def order_bursts(purchase: DataFrame, pause_ms: int = BURST_PAUSE_MS, min_orders
 def merchant_overlap(purchase: DataFrame, least: tuple[int, int] = (1, 20)) -> DataFrame:
     """Merchant pairs whose shared customers make up at least the share ``least`` (a fraction) of all theirs.
 
-    Two merchants that overlap enough share one of the customers that remain when each
-    leaves out as many as it could afford to miss.  Each merchant leaves out those who buy at
-    the most merchants, so candidates come from customers with few merchants.  Their
-    shared customers are then counted from the smaller merchant's side, one row for each
-    customer: no task holds all customers of a merchant.
+    Each merchant first sets aside a few of its customers, those who buy at the most
+    merchants: so few that no pair overlaps enough by them alone.  The others are paired up,
+    customer by customer, and counted per pair of merchants.  Only for pairs that can still
+    reach the share are the customers set aside counted as well.
     """
     part, whole = least
     bought = purchase.where("merchant_id is not null and customer_id is not null").select("merchant_id", "customer_id").distinct()
-    sizes = bought.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("size"))
     breadth = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("breadth"))
-    sized = bought.join(sizes, "merchant_id").join(breadth, "customer_id")
-    # How many customers of a merchant buy at more merchants: counts per breadth, never more than there are merchants.
-    wider = Window.partitionBy("merchant_id").orderBy(F.desc("breadth"))
-    levels = sized.groupBy("merchant_id", "breadth").agg(F.count(F.lit(1)).alias("customers")) \
-        .withColumn("up_to", F.sum("customers").over(wider))
-    spared = F.ceil(F.col("size") * part / F.lit(whole)) - 1
-    telling = sized.join(levels, ["merchant_id", "breadth"]).where(F.col("up_to") > spared) \
-        .select("customer_id", "merchant_id", "size")
-    a, b = (telling.select("customer_id", F.col("merchant_id").alias(f"merchant_{s}"), F.col("size").alias(f"size_{s}")) for s in "ab")
-    pairs = a.join(b, "customer_id").where("merchant_a < merchant_b") \
+    # Customers of a merchant per breadth: never more levels than there are merchants.
+    in_merchant = Window.partitionBy("merchant_id")
+    broad = bought.join(breadth, "customer_id")
+    levels = broad.groupBy("merchant_id", "breadth").agg(F.count(F.lit(1)).alias("customers")) \
+        .withColumn("size", F.sum("customers").over(in_merchant)) \
+        .withColumn("up_to", F.sum("customers").over(in_merchant.orderBy(F.desc("breadth")))) \
+        .withColumn("aside", F.col("up_to") * 2 * whole <= F.col("size") * part) \
+        .withColumn("spared", F.sum(F.when(F.col("aside"), F.col("customers")).otherwise(0)).over(in_merchant))
+    customers = broad.join(levels.select("merchant_id", "breadth", "size", "aside", "spared"), ["merchant_id", "breadth"]) \
+        .select("customer_id", "merchant_id", "size", "aside", "spared")
+    root = run_folder(purchase.sparkSession, "merchant_overlap")
+    customers.write.parquet(f"{root}/customers")
+    customers = purchase.sparkSession.read.schema(customers.schema).parquet(f"{root}/customers")
+
+    a, b = (customers.where("not aside").select("customer_id", *[F.col(c).alias(f"{c}_{s}") for c in ("merchant_id", "size", "spared")])
+            for s in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    # shared / (both - shared) >= part / whole, without the division
+    enough = lambda shared: shared * (whole + part) >= both * part
+    pairs = a.join(b, "customer_id").where("merchant_id_a < merchant_id_b") \
         .where(F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * part) \
-        .select("merchant_a", "merchant_b", "size_a", "size_b").distinct()
-    smaller = F.col("size_a") <= F.col("size_b")
-    asked = pairs.withColumn("merchant_id", F.when(smaller, F.col("merchant_a")).otherwise(F.col("merchant_b"))) \
-        .withColumn("other", F.when(smaller, F.col("merchant_b")).otherwise(F.col("merchant_a"))) \
-        .join(bought, "merchant_id").drop("merchant_id")
-    shared = asked.join(bought.withColumnRenamed("merchant_id", "other"), ["other", "customer_id"]) \
-        .groupBy("merchant_a", "merchant_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared_customers"))
-    return shared.withColumn("all_customers", F.col("size_a") + F.col("size_b") - F.col("shared_customers")) \
-        .where(F.col("shared_customers") * whole >= F.col("all_customers") * part) \
+        .groupBy("merchant_id_a", "merchant_id_b", "size_a", "size_b", "spared_a", "spared_b").agg(F.count(F.lit(1)).alias("shared")) \
+        .where(enough(F.col("shared") + F.col("spared_a") + F.col("spared_b"))) \
+        .select(F.col("merchant_id_a").alias("merchant_a"), F.col("merchant_id_b").alias("merchant_b"), "size_a", "size_b", "shared")
+    pairs.write.parquet(f"{root}/pairs")
+    pairs = purchase.sparkSession.read.schema(pairs.schema).parquet(f"{root}/pairs")
+
+    def set_aside(one: str, other: str, others: DataFrame) -> DataFrame:
+        """Customers that merchant ``one`` of a pair set aside and that are among ``others`` of merchant ``other``."""
+        asked = pairs.drop("shared").join(customers.where("aside").select(F.col("merchant_id").alias(one), "customer_id"), one)
+        return asked.join(others.select(F.col("merchant_id").alias(other), "customer_id"), [other, "customer_id"]) \
+            .groupBy("merchant_a", "merchant_b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
+
+    counted = pairs.unionByName(set_aside("merchant_a", "merchant_b", customers)) \
+        .unionByName(set_aside("merchant_b", "merchant_a", customers.where("not aside")))
+    return counted.groupBy("merchant_a", "merchant_b", "size_a", "size_b").agg(F.sum("shared").alias("shared_customers")) \
+        .where(enough(F.col("shared_customers"))) \
+        .withColumn("all_customers", both - F.col("shared_customers")) \
         .select("merchant_a", "merchant_b", "shared_customers", "all_customers",
                 (F.col("shared_customers") / F.col("all_customers")).alias("overlap"))
 

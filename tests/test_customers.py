@@ -9,7 +9,7 @@ import pytest
 
 from tallyhawk import jobs
 from tallyhawk.functions.windows import DAY_MS, HOUR_MS
-from tallyhawk.plans.customers import order_bursts
+from tallyhawk.plans.customers import merchant_overlap, order_bursts
 from tallyhawk.plans.expectation import merchant_silence, order_forecast
 from tallyhawk.schemas import PURCHASE
 from tests.compare import assert_matches_reference
@@ -74,3 +74,14 @@ def test_forecast_ignores_orders_from_the_origin_on(spark):
     assert [round(r.expected_orders, 9) for r in found] == [1.0] * 7
     assert {r.merchant_id for r in found} == {1}
     assert order_forecast(orders(spark, later), ORIGIN).isEmpty()
+
+
+def test_overlap_counts_customers_who_buy_everywhere(spark):
+    # Made-up purchases: customers 1 to 3 buy at all merchants, the others at one or two.
+    bought = {1: {1, 2, 3, *range(100, 180)}, 2: {1, 2, 3, *range(175, 240)}, 3: {1, 2, 3, *range(300, 420)},
+              4: {1, 2, 3, *range(419, 500)}, 5: {1, 2, 3}, 6: {1, 2, 3, 500}}
+    rows = [(0, merchant, customer, 0) for merchant, customers in bought.items() for customer in customers]
+    found = {(r.merchant_a, r.merchant_b): (r.shared_customers, r.all_customers) for r in merchant_overlap(orders(spark, rows + rows)).collect()}
+    want = {(a, b): (len(x & y), len(x | y)) for a, x in bought.items() for b, y in bought.items() if a < b}
+    assert found == {pair: (shared, every) for pair, (shared, every) in want.items() if 20 * shared >= every}
+    assert found[1, 2] == (8, 143) and (1, 3) not in found

@@ -7,12 +7,11 @@ and not a row per order in whatever is computed afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhawk.functions.windows import DAY_MS, HOUR_MS
 from tallyhawk.operators.ordinal import with_running_total
-from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.schemas import MONEY_SUM
 from tallyhawk.session import checkpoint_root, run_folder
@@ -127,18 +126,20 @@ def merchant_overlap(purchase: DataFrame, least: tuple[int, int] = (1, 20)) -> D
                 (F.col("shared_customers") / F.col("all_customers")).alias("overlap"))
 
 
-def _classed(profiles: DataFrame, measure: str, name: str, classes: int = 5) -> DataFrame:
-    """Adds ``name``: 1 for the best of ``classes`` equal parts of all customers by ``measure``, NULL being lowest.
+def _class_of(profiles: DataFrame, measure: str, customers: int, classes: int = 5) -> Column:
+    """1 for the best of ``classes`` equal parts of all ``customers`` by ``measure``, NULL being lowest.
 
-    Customers are counted per value and the counts summed up in order, in parallel.
+    Customers are counted per value and the counts summed up in order, in parallel.  Only the
+    least value of each class is then needed to tell the class of any customer.
     """
-    value = F.coalesce(F.col(measure).cast("decimal(38,2)"), F.lit("-" + "9" * 36).cast("decimal(38,2)"))
-    valued = profiles.withColumn("_value", value)
-    counts = valued.groupBy("_value").agg(F.count(F.lit(1)).alias("_customers"))
-    ahead = with_running_total(counts, [F.desc("_value")], "_customers", "_ahead", inclusive=False)
-    customers = counts.agg(F.sum("_customers")).first()[0] or 1
-    place = (1 + F.floor(F.col("_ahead") * classes / F.lit(customers))).cast("int").alias(name)
-    return salted_lookup(valued, ahead.select("_value", place), ["_value"]).drop("_value")
+    counts = profiles.groupBy(measure).agg(F.count(F.lit(1)).alias("_customers"))
+    ahead = with_running_total(counts, [F.desc_nulls_last(measure)], "_customers", "_ahead", inclusive=False)
+    place = (1 + F.floor(F.col("_ahead") * classes / F.lit(customers))).cast("int")
+    floors = ahead.groupBy(place.alias("place")).agg(F.min(measure).alias("least")).orderBy("place").collect()
+    found = F.lit(floors[-1].place if floors else None).cast("int")
+    for floor in reversed(floors[:-1]):
+        found = F.when(F.col(measure) >= F.lit(floor.least), floor.place).otherwise(found)
+    return found
 
 
 def customer_profiles(purchase: DataFrame, as_of: int) -> DataFrame:
@@ -155,6 +156,6 @@ def customer_profiles(purchase: DataFrame, as_of: int) -> DataFrame:
         F.sum("value").cast(MONEY_SUM).alias("order_value"), F.sum("reviews").alias("review_count"),
         F.min("first").alias("first_order_at"), F.max("last").alias("last_order_at"),
         F.max_by("merchant_id", most).alias("main_merchant")).checkpoint()
-    for measure, name in (("last_order_at", "recency_class"), ("orders", "frequency_class"), ("order_value", "value_class")):
-        profiles = _classed(profiles, measure, name)
-    return profiles
+    customers = profiles.count() or 1
+    return profiles.withColumns({name: _class_of(profiles, measure, customers) for measure, name in (
+        ("last_order_at", "recency_class"), ("orders", "frequency_class"), ("order_value", "value_class"))})

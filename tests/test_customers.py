@@ -6,10 +6,11 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhawk import jobs
 from tallyhawk.functions.windows import DAY_MS, HOUR_MS
-from tallyhawk.plans.customers import merchant_overlap, order_bursts
+from tallyhawk.plans.customers import customer_profiles, merchant_overlap, order_bursts
 from tallyhawk.plans.expectation import merchant_silence, order_forecast
 from tallyhawk.schemas import PURCHASE
 from tests.compare import assert_matches_reference
@@ -85,3 +86,17 @@ def test_overlap_counts_customers_who_buy_everywhere(spark):
     want = {(a, b): (len(x & y), len(x | y)) for a, x in bought.items() for b, y in bought.items() if a < b}
     assert found == {pair: (shared, every) for pair, (shared, every) in want.items() if 20 * shared >= every}
     assert found[1, 2] == (8, 143) and (1, 3) not in found
+
+
+def test_classes_hold_for_ties_and_customers_without_an_amount(spark):
+    # Made-up purchases: customer i has i // 2 + 1 orders; customers 0 to 2 never have an amount.
+    rows = [(100 * i + n, 1, i, AS_OF - i // 3, None if i < 3 else i // 4, None) for i in range(12) for n in range(i // 2 + 1)]
+    amounts = spark.createDataFrame(rows, "order_id bigint, merchant_id bigint, customer_id bigint, timestamp bigint, amount int, decision string") \
+        .withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    found = customer_profiles(amounts, AS_OF).collect()
+    lowest = -10 ** 9
+    for measure, name in (("last_order_at", "recency_class"), ("orders", "frequency_class"), ("order_value", "value_class")):
+        values = {r.customer_id: lowest if r[measure] is None else r[measure] for r in found}
+        assert {r.customer_id: r[name] for r in found} == {
+            c: 1 + 5 * sum(other > v for other in values.values()) // 12 for c, v in values.items()}
+    assert customer_profiles(amounts.limit(0), AS_OF).isEmpty()

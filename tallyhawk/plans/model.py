@@ -32,17 +32,16 @@ from tallyhawk.functions.windows import DAY_MS, Period
 from tallyhawk.operators.skew import salted_lookup
 from tallyhawk.plans.metrics import REVIEW
 from tallyhawk.plans.quality import VALID_DECISIONS
+from tallyhawk.session import run_folder
 
 # A history rate is smoothed as if this many orders with this review rate came before it.
 # The rate is fixed: one measured on the training orders would tell early ones of later labels.
 PRIOR_ORDERS = 20.0
 PRIOR_RATE = 0.1
-# Tasks a single merchant's or customer's scored orders are spread over in the history
-# lookups; customers are many, so their lookup is copied fewer times.
+# Tasks a single merchant's scored orders are spread over in the history lookup.  The
+# histories per customer or day are nearly as many as the orders and never copied: there
+# adaptive execution splits what is large.
 MERCHANT_BUCKETS = 32
-CUSTOMER_BUCKETS = 8
-# The same for one day of a merchant's or customer's training orders.
-DAY_BUCKETS = 4
 
 FEATURES = ["log_amount", "amount_missing", "guest", "merchant_rate", "merchant_orders",
             "customer_rate", "customer_orders", "amount_vs_merchant"]
@@ -95,26 +94,33 @@ def training_features(train: DataFrame) -> DataFrame:
     m_day, _ = _history(train, "merchant_id", "m")
     c_day, _ = _history(train, "customer_id", "c")
     return _features(salted_lookup(
-        salted_lookup(train, m_day, ["merchant_id", "day"], buckets=DAY_BUCKETS),
-        c_day, ["customer_id", "day"], buckets=DAY_BUCKETS))
+        salted_lookup(train, m_day, ["merchant_id", "day"], buckets=1),
+        c_day, ["customer_id", "day"], buckets=1))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written once for all that read them."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def review_scores(purchase: DataFrame, period: Period) -> DataFrame:
     """``order_id, review_score`` for the labelled orders of the last seven days."""
-    orders = labelled_orders(purchase)
+    root = run_folder(purchase.sparkSession, "review_decision_model")
+    orders = _stored(labelled_orders(purchase), f"{root}/orders")
     train = orders.where(F.col("timestamp") < F.lit(period.ts_min))
     scored = orders.where((F.col("timestamp") >= F.lit(period.ts_min)) & (F.col("timestamp") < F.lit(period.as_of)))
     _, m_all = _history(train, "merchant_id", "m")
     _, c_all = _history(train, "customer_id", "c")
     score_rows = _features(
         salted_lookup(salted_lookup(scored, m_all, ["merchant_id"], buckets=MERCHANT_BUCKETS),
-                      c_all, ["customer_id"], buckets=CUSTOMER_BUCKETS))
+                      c_all, ["customer_id"], buckets=1))
 
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3),
     ])
-    model = pipeline.fit(training_features(train))
+    model = pipeline.fit(_stored(training_features(train), f"{root}/features"))
     return model.transform(score_rows).select(
         "order_id", vector_to_array("probability")[1].alias("review_score"))

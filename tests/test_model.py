@@ -54,3 +54,9 @@ def test_later_labels_do_not_reach_earlier_features(spark, odd_dir):
     early = orders.where(F.col("day") <= cut).select("order_id")
     before, after = (training_features(o).join(early, "order_id", "left_semi") for o in (orders, flipped))
     assert spark_rows(before) == spark_rows(after)
+
+
+def test_histories_of_customers_and_days_are_not_copied(spark, odd_dir):
+    # They are nearly as many as the orders, so copies of them would outweigh all else.
+    plan = training_features(labelled_orders(Tables(spark, odd_dir).purchase))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
